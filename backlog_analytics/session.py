@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the shared checkpoint location for one run's files."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
