@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backlog_analytics.operators import cleaning
+from backlog_analytics.operators import cleaning, report
+from backlog_analytics.session import checkpoint_root
 from backlog_analytics.sources import mapping as mapping_source
 from backlog_analytics.sources.tables import read_table
 
@@ -91,3 +92,13 @@ def run_clean_job(spark: SparkSession, data_dir: str, output_path: str, fmt: str
     written = write_cleaned(cleaned_extracts(spark, data_dir), output_path, fmt)
     return {"duplicates_removed": audit["duplicates_removed"], "rows_remaining": audit["rows_remaining"],
             **written}
+
+
+def eda_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-section profiling report over the cleaned extracts, as one table.
+
+    The cleaned rows are checkpointed once, so the sections read them instead
+    of re-running the clean eight times.
+    """
+    checkpoint_root(spark)
+    return report.eda_summary(cleaned_extracts(spark, data_dir).checkpoint())
