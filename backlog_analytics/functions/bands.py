@@ -31,13 +31,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fix_band_labels(c: Column | str, rules: list[tuple[str, str]] | None = None) -> Column:
-    """Normalise whitespace, then apply the ordered repairs; null stays null.
+def fix_band_labels(c: Column | str, rules: list[tuple[str, str]] | None = None,
+                    normalized: bool = False) -> Column:
+    """Normalise whitespace (skipped when ``normalized``), then apply the ordered repairs.
 
-    The rules cascade: ``18 Months +`` becomes ``18 Months+`` and then
-    ``18+ Months``, while ``18 Month +`` ends as the unrecognised ``18 Month+``.
+    Null stays null. The rules cascade: ``18 Months +`` becomes ``18 Months+``
+    and then ``18+ Months``, while ``18 Month +`` ends as the unrecognised
+    ``18 Month+``.
     """
-    start = F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
+    start = _col(c) if normalized else F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
     return reduce(lambda acc, rule: F.replace(acc, F.lit(rule[0]), F.lit(rule[1])),
                   rules if rules is not None else BAND_FIXES, start)
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 # before any trimming); whitespace-only fields count as missing too.
 NA_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "#N/A", "None", "-", "<NA>", ""]
 
-# Any run of Unicode whitespace, plus the ASCII information separators that
-# Python's str.split/strip also treat as whitespace.
-WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
-WHITESPACE_ONLY = r"^(?U)[\s\x1c-\x1f]*$"
+# Unicode whitespace (the White_Space property) plus the ASCII information
+# separators that Python's str.split/strip also treat as whitespace, spelled
+# out so Java's regex engine need not run in its slower Unicode mode.
+WHITESPACE_CLASS = r"[\t\n\x0b\f\r \x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,9 +21,9 @@ def _col(c: Column | str) -> Column:
 
 
 def null_na_tokens(c: Column | str) -> Column:
-    """Null for an NA token or a blank/whitespace-only field, else the raw text."""
+    """Null for an NA token (exact raw text), else the raw text."""
     c = _col(c)
-    return F.when(c.isin(*NA_TOKENS) | c.rlike(WHITESPACE_ONLY), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def normalize_text(c: Column | str) -> Column:
@@ -35,5 +36,10 @@ def normalize_text(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """NA tokens to null, then :func:`normalize_text` — the cleaning of every extract field."""
-    return normalize_text(null_na_tokens(c))
+    """The cleaning of every extract field: NA tokens and blank or whitespace-only
+    fields become null, then :func:`normalize_text`.
+
+    A whitespace-only field is exactly one that normalises to the empty text,
+    so one regular-expression pass serves both steps.
+    """
+    return F.nullif(normalize_text(null_na_tokens(c)), F.lit(""))

@@ -63,15 +63,18 @@ def normalise_extracts(stacked: DataFrame) -> DataFrame:
     """Text cleaned, dates and numbers parsed, bands repaired, defaults filled.
 
     Lineage columns are dropped, since every remaining column counts towards
-    duplicate detection.
+    duplicate detection. Each field's cleaned text is computed once in its own
+    projection and the parsers read that column, so the regular expressions
+    run once per field rather than once per reference.
     """
     out = stacked.drop(*[c for c in LINEAGE_COLUMNS if c in stacked.columns])
-    exprs = {c: clean_text(c) for c in TEXT_COLUMNS}
-    exprs["archive_date"] = parse_date(clean_text("archive_date"))
-    exprs["specialty_hipe"] = parse_number(clean_text("specialty_hipe"))
-    exprs["total"] = parse_number(clean_text("total"))
-    exprs["time_bands"] = fix_band_labels(clean_text("time_bands"))
-    out = out.withColumns(exprs)
+    out = out.withColumns({c: clean_text(c) for c in RAW_COLUMNS if c in out.columns})
+    out = out.withColumns({
+        "archive_date": parse_date("archive_date"),
+        "specialty_hipe": parse_number("specialty_hipe"),
+        "total": parse_number("total"),
+        "time_bands": fix_band_labels("time_bands", normalized=True),
+    })
     return out.na.fill({c: v for c, v in FILL_DEFAULTS.items() if c in out.columns})
 
 

@@ -30,7 +30,9 @@ def conform_fact(cleaned: DataFrame, id_start: int = 1) -> DataFrame:
     Checks, first failure wins: ``null_archive_date``, ``null_case_type``,
     ``bad_total`` (not a whole number in 32-bit range), ``too_long`` (a label
     over its column's limit). Accepted rows get unique ids increasing in load
-    order (by snapshot, then labels and total); rejects get a null id.
+    order (by snapshot, then labels and total); rejects get a null id. All
+    rows are numbered in one pass with the rejects sorted last, so the
+    cleaned input is computed once.
     """
     t = F.col("total").cast("double")
     whole = t.isNotNull() & (t == F.floor(t)) & (t >= INT_MIN) & (t <= INT_MAX)
@@ -47,9 +49,11 @@ def conform_fact(cleaned: DataFrame, id_start: int = 1) -> DataFrame:
         "time_bands", F.when(whole, t.cast("long")).alias("total"), "specialty_group",
         F.year("archive_date").cast("int").alias("year"), F.month("archive_date").cast("int").alias("month"),
         reason.alias("reject_reason"))
-    accepted = add_row_ids(rows.where(F.col("reject_reason").isNull()), LOAD_ORDER, "id", start=id_start)
-    rejected = rows.where(F.col("reject_reason").isNotNull()).withColumn("id", F.lit(None).cast("long"))
-    return accepted.unionByName(rejected).select(*CONFORMED_COLUMNS)
+    rejected_last = F.col("reject_reason").isNotNull().alias("_rejected")
+    numbered = add_row_ids(rows.withColumn("_rejected", rejected_last), ["_rejected", *LOAD_ORDER], "id",
+                           start=id_start)
+    return (numbered.withColumn("id", F.when(~F.col("_rejected"), F.col("id")))
+            .select(*CONFORMED_COLUMNS))
 
 
 def read_clean_export(spark, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def late_line_report(lines: DataFrame, threshold_days: int = LATE_AFTER_DAYS) ->
 
 def unrecognised_band_labels(lines: DataFrame) -> DataFrame:
     """Band labels left unrecognised by the repair rules, with line counts and raw spellings."""
-    label = fix_band_labels(clean_text("time_bands"))
+    label = fix_band_labels(clean_text("time_bands"), normalized=True)
     return (lines.select(label.alias("label"), F.col("time_bands").alias("raw"))
             .where(F.col("label").isNotNull() & (F.col("label") != UNKNOWN_LABEL) & ~is_known_band("label"))
             .groupBy(F.col("label").alias("time_bands"))
