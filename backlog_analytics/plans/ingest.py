@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from backlog_analytics.operators import cleaning, report
 from backlog_analytics.session import checkpoint_root
 from backlog_analytics.sources import mapping as mapping_source
-from backlog_analytics.sources.tables import read_table
+from backlog_analytics.sources.tables import read_table, spread_narrow_scan
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The inpatient and outpatient line tables."""
-    return read_table(spark, data_dir, "inpatient_lines"), read_table(spark, data_dir, "outpatient_lines")
+    """The inpatient and outpatient line tables, spread over the cores when a table scans narrow."""
+    return tuple(spread_narrow_scan(read_table(spark, data_dir, name), "source_file", "line_no")
+                 for name in ("inpatient_lines", "outpatient_lines"))
 
 
 def specialty_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
