@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Streaming state (the cross-batch deduplication keys) lives in RocksDB on local disk, off the JVM heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "backlog-analytics",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the web UI off.
+    """Return a session with adaptive execution on, the web UI off and RocksDB streaming state.
 
     On a cluster, leave ``master`` unset so spark-submit decides; size
     ``shuffle_partitions`` to the data (AQE coalesces small partitions).
@@ -23,7 +26,8 @@ def build_session(master: str | None = None, app_name: str = "backlog-analytics"
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config(STATE_STORE_CONF, ROCKSDB_PROVIDER))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
