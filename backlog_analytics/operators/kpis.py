@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlog_analytics.functions import ratio
+from backlog_analytics.functions.folding import fold_case_accents
 from backlog_analytics.operators.snapshots import latest_snapshot
 from backlog_analytics.operators.sqltext import LATEST, ratio_sql
 
@@ -155,6 +156,27 @@ def top_specialties_all_time(f: DataFrame, n: int = 10) -> DataFrame:
         "rank", "specialty_name", "total_patients", "avg_per_snapshot")
 
 
+def specialty_totals_case_insensitive(f: DataFrame) -> DataFrame:
+    """All-time totals per specialty, comparing labels without regard to letter case or accents.
+
+    The original database grouped text under a case- and accent-insensitive
+    collation, so ``Orthopaedics`` and ``orthopaedics`` were one group there.
+    Exact labels are aggregated first (one row per label, partially aggregated
+    before the shuffle), the folding helper then runs once per distinct label,
+    and a second small aggregation merges labels that share a folded key.
+    ``specialty_name`` is the spelling with the most rows (ties: the smallest
+    in binary order) and ``spellings`` counts the labels merged.
+    """
+    labels = (f.groupBy("specialty_name")
+               .agg(F.sum("total").alias("_patients"), F.count(F.lit(1)).alias("_rows"))
+               .withColumn("specialty_key", fold_case_accents("specialty_name")))
+    most_rows_first = F.struct((-F.col("_rows")).alias("r"), F.col("specialty_name").alias("s"))
+    return (labels.groupBy("specialty_key")
+                  .agg(F.min_by("specialty_name", most_rows_first).alias("specialty_name"),
+                       F.count(F.lit(1)).alias("spellings"), F.sum("_rows").alias("row_count"),
+                       F.sum("_patients").alias("total_patients")))
+
+
 ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM waitlist_fact"
 DATE_RANGE_SQL = """
 SELECT min(archive_date) AS earliest_date, max(archive_date) AS latest_date,
@@ -230,3 +252,10 @@ FROM (SELECT specialty_name, CAST(sum(total) AS BIGINT) AS total_patients,
       FROM waitlist_fact GROUP BY specialty_name)
 ORDER BY total_patients DESC, specialty_name ASC LIMIT 10
 """
+SPECIALTY_TOTALS_CASE_INSENSITIVE_SQL = """
+WITH agg AS (SELECT specialty_name, sum(total) AS p, count(*) AS n FROM waitlist_fact GROUP BY specialty_name),
+k AS (SELECT strip_accents(lower(specialty_name)) AS specialty_key, specialty_name, p, n FROM agg)
+SELECT specialty_key, first(specialty_name ORDER BY n DESC, specialty_name ASC) AS specialty_name,
+       count(*) AS spellings, CAST(sum(n) AS BIGINT) AS row_count, CAST(sum(p) AS BIGINT) AS total_patients
+FROM k GROUP BY specialty_key
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backlog_analytics.functions import (
-    UNKNOWN_LABEL, clean_text, fix_band_labels, is_known_band, parse_date, parse_number)
+    UNKNOWN_LABEL, band_order, clean_text, fix_band_labels, is_known_band, parse_date, parse_number)
 from backlog_analytics.functions.folding import fold_case_accents
 from backlog_analytics.functions.text import WHITESPACE_RUN
 from backlog_analytics.operators.joins import broadcast_if_small
@@ -61,6 +61,22 @@ def unrecognised_band_labels(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("raw").alias("raw_spellings")))
 
 
+def band_repair_coverage(lines: DataFrame) -> DataFrame:
+    """Per table and raw band spelling: the label the clean gives it, that label's rank, the line count.
+
+    Lines are counted per raw spelling first, so the repair rules run once per
+    distinct spelling rather than once per line. Null and NA-token text becomes
+    ``Unknown``, as the clean fills it; a null ``time_band_order`` marks a
+    label the rules leave unrecognised. Review this before changing the rules.
+    """
+    per_raw = (lines.groupBy("table_name", F.col("time_bands").alias("raw_label"))
+                    .agg(F.count(F.lit(1)).alias("lines")))
+    repaired = F.coalesce(fix_band_labels(clean_text("raw_label"), normalized=True), F.lit(UNKNOWN_LABEL))
+    return (per_raw.withColumn("repaired_label", repaired)
+                   .select("table_name", "raw_label", "repaired_label",
+                           band_order("repaired_label").alias("time_band_order"), "lines"))
+
+
 def line_parse_failures(lines: DataFrame) -> DataFrame:
     """Date and number fields that hold text but do not parse, one row per line and field."""
     fields = list(PARSED_FIELDS)
@@ -133,6 +149,18 @@ WHERE label IS NOT NULL AND label <> 'Unknown'
                     '18+ Months')
 GROUP BY label
 """
+BAND_REPAIR_COVERAGE_SQL = f"""
+WITH c AS (SELECT table_name, time_bands AS raw_label, count(*) AS lines FROM ({_LINES})
+           GROUP BY table_name, time_bands),
+r AS (SELECT table_name, raw_label, coalesce({fix_bands_sql(clean_text_sql('raw_label'))}, 'Unknown') AS repaired_label,
+             lines FROM c)
+SELECT table_name, raw_label, repaired_label,
+       CAST(CASE repaired_label WHEN '0-3 Months' THEN 1 WHEN '3-6 Months' THEN 2 WHEN '6-9 Months' THEN 3
+            WHEN '9-12 Months' THEN 4 WHEN '12-15 Months' THEN 5 WHEN '15-18 Months' THEN 6
+            WHEN '18+ Months' THEN 7 WHEN 'Unknown' THEN 99 END AS INTEGER) AS time_band_order,
+       lines
+FROM r
+"""
 LINE_PARSE_FAILURES_SQL = f"""
 WITH l AS ({_LINES}),
 u AS (SELECT table_name, source_file, line_no, 'archive_date' AS field, archive_date AS raw_value FROM l

@@ -24,6 +24,11 @@ def unrecognised_band_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unrecognised_band_labels(_stacked(spark, data_dir, ["time_bands"]))
 
 
+def band_repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the band repair rules make of every raw band spelling, with line counts."""
+    return quality.band_repair_coverage(_stacked(spark, data_dir, ["time_bands"]))
+
+
 def line_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and number fields that hold text but fail to parse."""
     cols = ["source_file", "line_no", "archive_date", "total", "specialty_hipe"]

@@ -107,6 +107,11 @@ def top_specialties_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_specialties_all_time(read_fact(spark, data_dir))
 
 
+def specialty_totals_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time specialty totals with labels grouped ignoring letter case and accents."""
+    return kpis.specialty_totals_case_insensitive(read_fact(spark, data_dir))
+
+
 def band_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest share per band."""
     return cohorts.band_share(read_fact(spark, data_dir))

@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     (R.late_line_report, quality.LATE_LINE_REPORT_SQL),
     (R.unrecognised_band_labels, quality.UNRECOGNISED_BAND_LABELS_SQL),
+    (R.band_repair_coverage, quality.BAND_REPAIR_COVERAGE_SQL),
     (R.line_parse_failures, quality.LINE_PARSE_FAILURES_SQL),
     (R.unmapped_specialties, quality.UNMAPPED_SPECIALTIES_SQL),
     (R.specialty_label_variants, quality.SPECIALTY_LABEL_VARIANTS_SQL),
@@ -42,3 +43,14 @@ def test_late_lines_use_the_threshold(spark):
     assert (out[dt.date(2020, 1, 31)].lines, out[dt.date(2020, 1, 31)].late_lines,
             out[dt.date(2020, 1, 31)].max_lag_days) == (2, 1, 46)
     assert (out[None].lines, out[None].late_lines, out[None].max_lag_days) == (1, 0, None)
+
+
+def test_band_repair_coverage_reports_each_raw_spelling(spark):
+    rows = [("18 Months +",), ("18 Months +",), ("0- 3 Months",), ("18 Month +",), ("N/A",), (None,),
+            (" 3-6 Months ",)]
+    lines = spark.createDataFrame(rows, "time_bands string").selectExpr("'t' AS table_name", "time_bands")
+    got = {r["raw_label"]: (r["repaired_label"], r["time_band_order"], r["lines"])
+           for r in quality.band_repair_coverage(lines).collect()}
+    assert got == {"18 Months +": ("18+ Months", 7, 2), "0- 3 Months": ("0-3 Months", 1, 1),
+                   "18 Month +": ("18 Month+", None, 1), "N/A": ("Unknown", 99, 1), None: ("Unknown", 99, 1),
+                   " 3-6 Months ": ("3-6 Months", 2, 1)}

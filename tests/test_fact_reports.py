@@ -28,6 +28,7 @@ CASES = [
     (R.case_type_pivot, kpis.CASE_TYPE_PIVOT_SQL),
     (R.top_specialties_latest, kpis.TOP_SPECIALTIES_LATEST_SQL),
     (R.top_specialties_all_time, kpis.TOP_SPECIALTIES_ALL_TIME_SQL),
+    (R.specialty_totals_case_insensitive, kpis.SPECIALTY_TOTALS_CASE_INSENSITIVE_SQL),
     (R.band_share, cohorts.BAND_SHARE_SQL),
     (R.long_wait_trend, cohorts.LONG_WAIT_TREND_SQL),
     (R.age_share, cohorts.AGE_SHARE_SQL),
@@ -64,3 +65,19 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_data(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_case_insensitive_totals_merge_case_and_accent_variants(spark):
+    rows = [("Orthopaedics", 5), ("Orthopaedics", 1), ("orthopaedics", 3),
+            ("Pédiatrie", 2), ("PEDIATRIE", 4), ("PEDIATRIE", 1),
+            ("ENT", 7), ("ent", 2),          # one row each: the tie goes to the smaller spelling
+            (None, 6), (None, None)]
+    f = spark.createDataFrame(rows, "specialty_name string, total bigint")
+    got = {r["specialty_key"]: r.asDict() for r in kpis.specialty_totals_case_insensitive(f).collect()}
+    assert got["orthopaedics"] == {"specialty_key": "orthopaedics", "specialty_name": "Orthopaedics",
+                                   "spellings": 2, "row_count": 3, "total_patients": 9}
+    assert got["pediatrie"]["specialty_name"] == "PEDIATRIE"
+    assert (got["pediatrie"]["spellings"], got["pediatrie"]["row_count"], got["pediatrie"]["total_patients"]) == (2, 3, 7)
+    assert got["ent"]["specialty_name"] == "ENT" and got["ent"]["total_patients"] == 9
+    assert got[None] == {"specialty_key": None, "specialty_name": None, "spellings": 1, "row_count": 2,
+                         "total_patients": 6}
