@@ -5,7 +5,11 @@ single task. Instead the rows are range-partitioned on the sort key (Spark
 samples the key, so a hot value does not make one huge partition when the key
 is unique), sorted within partitions, and numbered locally; a tiny table of
 per-partition counts (one row per partition, a bound we choose) is broadcast
-to turn local numbers into global ones.
+to turn local numbers into global ones. Unless ``num_partitions`` is given,
+the range exchange is sized by adaptive execution: it starts from
+``spark.sql.shuffle.partitions`` (size that ceiling to the data) and coalesces
+adjacent ranges to the advisory partition size, which keeps the ranges in
+order.
 
 The sorted, locally numbered rows are written once with ``checkpoint()`` to
 the shared folder named by ``spark.checkpoint.dir``. Both the partition counts
@@ -25,8 +29,9 @@ def add_row_ids(df: DataFrame, order_by: list[str | Column], id_col: str = "id",
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + zero-based position of the row in ``order_by`` order."""
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+              else df.repartitionByRange(*order_by))
+    ordered = ranged.sortWithinPartitions(*order_by)
     checkpoint_root(spark)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
                      .withColumn("_local", F.monotonically_increasing_id()

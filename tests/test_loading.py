@@ -37,6 +37,23 @@ def test_row_ids_are_gap_free_and_independent_of_partitioning(spark):
     assert again == {(k, k + 1) for k in range(5000)}
 
 
+def test_row_ids_over_adaptively_coalesced_ranges(spark):
+    df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).alias("k"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = add_row_ids(df, ["k"]).withColumn("p", F.spark_partition_id())
+        rows = numbered.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r.p for r in rows}) > 1
+    assert sorted((r.k, r.id) for r in rows) == [(k, k + 1) for k in range(20000)]
+
+
 def test_conform_rejects_in_order(spark):
     rows = [  # made-up cleaned rows, one per failing check
         (dt.date(2020, 1, 31), "Inpatient", "A", "65+", "0-3 Months", 3.0, "G"),
