@@ -12,8 +12,12 @@ from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_COHORT = {"age_profile": ["65+"], "time_bands": ["12-15 Months", "15-18 Months", "18+ Months"]}
+# Spark's ICU collation that ignores letter case and accents, as the text
+# columns of the original waiting-list database compared.
+CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
 
 def max_date(f: DataFrame, date_col: str = "archive_date") -> Column:
@@ -42,13 +46,25 @@ def latest_year(f: DataFrame, offset: int = 0, year_col: str = "year") -> DataFr
     return f.where(F.col(year_col) == target)
 
 
-def filter_cohort(f: DataFrame, values: Mapping[str, Sequence] | None = None) -> DataFrame:
+def filter_cohort(f: DataFrame, values: Mapping[str, Sequence] | None = None,
+                  collation: str | None = None) -> DataFrame:
     """Rows whose value in every listed column is one of that column's allowed values.
 
-    Exact comparison; null never matches; an empty mapping keeps every row.
+    Exact comparison by default; null never matches; an empty mapping keeps
+    every row. With ``collation`` (for example :data:`CASE_ACCENT_INSENSITIVE`)
+    text columns compare under that Spark collation, so a slicer value typed
+    in another letter case or without accents still matches. Collated
+    comparisons stay inside the JVM and whole-stage code generation, but the
+    Parquet reader cannot evaluate them, so they filter after the scan rather
+    than in it.
     """
     values = DEFAULT_COHORT if values is None else values
-    conds = [F.col(c).isin(*allowed) for c, allowed in values.items()]
+    text = {fld.name for fld in f.schema.fields if isinstance(fld.dataType, T.StringType)}
+
+    def compared(c: str) -> Column:
+        return F.collate(c, collation) if collation and c in text else F.col(c)
+
+    conds = [compared(c).isin(*allowed) for c, allowed in values.items()]
     if not conds:
         return f
     return f.where(reduce(lambda a, b: a & b, conds))
@@ -72,3 +88,8 @@ ELDERLY_LONG_BAND_COHORT_SQL = f"""
 SELECT {FACT_COLUMNS_SQL} FROM waitlist_fact
 WHERE age_profile IN ('65+') AND time_bands IN ('12-15 Months', '15-18 Months', '18+ Months')
 """
+ELDERLY_LONG_BAND_COHORT_CASE_INSENSITIVE_SQL = f"""
+SELECT {FACT_COLUMNS_SQL} FROM waitlist_fact
+WHERE age_profile COLLATE NOCASE.NOACCENT IN ('65+')
+  AND time_bands COLLATE NOCASE.NOACCENT IN ('12-15 Months', '15-18 Months', '18+ Months')
+"""

@@ -32,6 +32,12 @@ def cohort_filter(spark: SparkSession, data_dir: str, values: dict | None = None
     return snapshots.filter_cohort(read_fact(spark, data_dir), values)
 
 
+def cohort_filter_case_insensitive(spark: SparkSession, data_dir: str, values: dict | None = None) -> DataFrame:
+    """Rows of a cohort with labels compared ignoring letter case and accents, as the
+    original database's collation compared them; by default the cohort of :func:`cohort_filter`."""
+    return snapshots.filter_cohort(read_fact(spark, data_dir), values, collation=snapshots.CASE_ACCENT_INSENSITIVE)
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of fact rows."""
     return kpis.row_count(read_fact(spark, data_dir))

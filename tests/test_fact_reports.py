@@ -13,6 +13,7 @@ CASES = [
     (R.prior_year_snapshot_rows, snapshots.PRIOR_YEAR_SNAPSHOT_ROWS_SQL),
     (R.latest_year_rows, snapshots.LATEST_YEAR_ROWS_SQL),
     (R.cohort_filter, snapshots.ELDERLY_LONG_BAND_COHORT_SQL),
+    (R.cohort_filter_case_insensitive, snapshots.ELDERLY_LONG_BAND_COHORT_CASE_INSENSITIVE_SQL),
     (R.row_count, kpis.ROW_COUNT_SQL),
     (R.date_range, kpis.DATE_RANGE_SQL),
     (R.distinct_counts, kpis.DISTINCT_COUNTS_SQL),

@@ -4,11 +4,12 @@ a new specialty, an unrecognised band and an outlier."""
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 import pytest
 
 from backlog_analytics.functions import ratio
-from backlog_analytics.operators import cohorts, kpis, profiling, trends
+from backlog_analytics.operators import cohorts, kpis, profiling, snapshots, trends
 from backlog_analytics.sources.tables import FACT_SCHEMA
 
 ROWS = [
@@ -134,3 +135,32 @@ def test_single_row_and_constant_histogram(spark):
     assert kpis.case_type_share(one).first().pct_share == 100.0
     zeros = make_fact(spark, [ROWS[1], ROWS[1]])
     assert kpis.case_type_share(zeros).first().pct_share is None
+
+
+def test_cohort_filter_under_case_and_accent_insensitive_collation(spark):
+    # Made-up labels: the same age and band typed in other cases, with accents and a trailing space.
+    rows = [
+        ("2021-02-28", "Outpatient", "Urology", "65+", "18+ Months", 1, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "65+", "18+ months", 2, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "65+", "18+ MÖNTHS", 3, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "65+", "18+ Months ", 4, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "16-64", "18+ Months", 5, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "65+", "0-3 months", 6, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", None, "12-15 MONTHS", 7, "Renal"),
+        ("2021-02-28", "Outpatient", "Urology", "65+", None, 8, "Renal"),
+    ]
+    fact = make_fact(spark, rows)
+
+    def fold(text):
+        decomposed = unicodedata.normalize("NFD", text.lower())
+        return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+    cohort = snapshots.DEFAULT_COHORT
+    want = sorted(i for i, r in enumerate(rows, start=1)
+                  if r[3] is not None and r[4] is not None
+                  and fold(r[3]) in {fold(v) for v in cohort["age_profile"]}
+                  and fold(r[4]) in {fold(v) for v in cohort["time_bands"]})
+    got = snapshots.filter_cohort(fact, collation=snapshots.CASE_ACCENT_INSENSITIVE)
+    assert sorted(r.id for r in got.collect()) == want == [1, 2, 3]
+    assert sorted(r.id for r in snapshots.filter_cohort(fact).collect()) == [1]
+    assert got.schema == fact.schema
