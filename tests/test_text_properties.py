@@ -6,13 +6,14 @@ strings are checked per job.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from backlog_analytics.functions import clean_text, fix_band_labels, parse_number
+from backlog_analytics.functions import clean_text, fix_band_labels, parse_date, parse_number
 from backlog_analytics.functions.bands import BAND_FIXES
 from backlog_analytics.functions.text import NA_TOKENS
 
@@ -69,3 +70,25 @@ def test_number_parsing_matches_python(spark, values):
 def test_zero_width_space_is_not_whitespace(spark):
     assert evaluate(spark, ["a​b", " ​ "], clean_text("raw")) == ["a​b", "​"]
     assert evaluate(spark, [None], F.lit(None).cast("string")) == [None]
+
+
+def python_date(text: str | None):
+    out = python_clean(text)
+    m = re.fullmatch(r"(\d{1,2})-(\d{1,2})-(\d{4})", out) if out is not None else None
+    if m is None:
+        return None
+    try:
+        return dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1)))
+    except ValueError:
+        return None
+
+
+dates = st.builds(lambda d, m, y, pad, sep: f"{d:0{pad}d}{sep}{m:0{pad}d}{sep}{y}",
+                  st.integers(0, 32), st.integers(0, 13), st.integers(1900, 2100), st.sampled_from([1, 2, 3]),
+                  st.sampled_from(["-", "-", "/", " - "]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), dates, texts), min_size=1, max_size=200))
+def test_date_parsing_matches_python(spark, values):
+    assert evaluate(spark, values, parse_date(clean_text("raw"))) == [python_date(v) for v in values]
