@@ -103,7 +103,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
         order = np.concatenate([order[~small], order[small][np.argsort(-sizes[order][small], kind="stable")]])
         sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
         sequence[order], offset[order] = place(sizes[order], capacity)
-        rows["sequence_id"], rows["offset"] = (rows["_shard"] << 32) + sequence, offset
+        rows["sequence_id"], rows["offset"] = rows["_shard"] * (1 << 32) + sequence, offset
         return rows.drop(columns=["_row", "_shard"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
