@@ -4,7 +4,8 @@ Texts are lower-cased (A-Z) and cut into words of letters, digits and non-ASCII
 test item is one pattern; a shorter item is a single pattern. Each document is scanned once, whatever the number of
 patterns. Word positions lead back to the original text, so the found passages can be cut out or shown.
 
-Null and empty documents have no words and no hits; items without words match nothing. Repeated items each count.
+Null and empty documents have no words and no hits; items without words match nothing. Items without an id
+count as hits but can't be named; those with equal ids are named once.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ class Patterns:
                 run = words[at:at + window]
                 pattern = b" %b " % b" ".join(run)
                 sizes[pattern] = len(run)
-                if str(item) not in owners[pattern][-1:]:
-                    owners[pattern].append(str(item))
+                names = owners[pattern]
+                if item is not None and str(item) not in names[-1:]:
+                    names.append(str(item))
         self.automaton = ahocorasick.Automaton()
         for pattern, names in owners.items():
             self.automaton.add_word(pattern.decode("latin-1"), (sizes[pattern], tuple(names)))

@@ -65,12 +65,12 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
     sequence, offset, made, never = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0, 1 << 60
     for i, size in enumerate(lengths.tolist()):
         before, after = gaps[size:capacity], gaps[:capacity - size]
-        # Half the change in the sum of squares, less what is the same for every choice; a closed sequence adds none.
-        change = np.where(before > 0, after - before + 1, never)
+        # The change in the sum of squares less one; a sequence that is full no longer counts.
+        change = np.where(before > 0, 2 * (after - before) + 1, never)
         if size < capacity and before[0] > 0:
-            change[0] = -before[0]
+            change[0] = -2 * before[0]
         best = int(change.argmin()) if len(change) else -1
-        if best < 0 or change[best] > gaps[capacity - size]:
+        if best < 0 or change[best] > 2 * gaps[capacity - size]:
             gap, sequence[i], made = capacity, made, made + 1
         else:
             gap = size + best
