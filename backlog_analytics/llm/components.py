@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     state = None
     for _ in range(most_rounds):
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
         large = towards_smallest(both, above=True)
         edges = towards_smallest(large, above=False).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -37,5 +37,4 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         state = now
     else:
         raise RuntimeError(f"components did not settle in {most_rounds} rounds")
-    return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-                 .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))
+    return edges.select(F.explode(F.array("a", "b")).alias("id"), F.col("b").alias("component")).distinct()

@@ -165,15 +165,17 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
     sets = named.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     sketches = named.where("set is not null").dropDuplicates(["set"]).select("set", "least", *BITS)
 
-    final, waiting = None, _split(sketches, runs_needed(MOST_SPLITS, recall), threshold)
+    small_nodes = run_folder(spark, "small-nodes")
+    waiting = _split(sketches, runs_needed(MOST_SPLITS, recall), threshold)
     for depth in range(1, MOST_SPLITS + 1):
         waiting = waiting.checkpoint()
         sizes = waiting.groupBy("node").count().where("count > 1")
-        done = waiting.join(sizes.where(F.lit(depth == MOST_SPLITS) | (F.col("count") <= SMALL_NODE)).select("node"), "node")
-        final = done if final is None else final.unionByName(done)
+        done = sizes.where(F.lit(depth == MOST_SPLITS) | (F.col("count") <= SMALL_NODE)).select("node")
+        waiting.join(done, "node").write.mode("append").parquet(small_nodes)
         large = waiting.join(sizes.where(F.col("count") > SMALL_NODE).select("node"), "node").select("node", "set")
         waiting = _split(large.join(sketches, "set"), 0, threshold)
 
+    final = spark.read.parquet(small_nodes)
     first = final.groupBy("node").agg(F.min(F.struct("set", *BITS)).alias("first"))
     final = final.join(first, "node").withColumn("estimate", _estimate("", "first.")).select(
         "node", "set", *BITS, F.col("first.set").alias("first"), "estimate").checkpoint()
