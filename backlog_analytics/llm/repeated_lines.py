@@ -97,10 +97,11 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
     rows = (first.select("doc", "line", "size", F.posexplode("prefix").alias("at", "run"))
                  .select("run", F.when(hot, F.pmod(F.hash("doc", "line"), F.lit(SPREAD))).otherwise(0).alias("part"),
                          F.struct("doc", "line", "size", "at").alias("it"))
-                 .repartition("run", "part"))
-    parts = rows.groupBy("run", "part").agg(F.count("*").alias("n"), F.min("it").alias("first")).where((F.col("n") > 1) | hot)
-    runs = parts.groupBy("run").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1").drop("n")
-    shared = rows.join(parts.select("run", "part").join(runs, "run"), ["run", "part"]).checkpoint()
+                 .where("run is not null and part is not null").repartition("run", "part"))  # one exchange for both uses below
+    runs = (rows.groupBy("run", "part").agg(F.count("*").alias("n"), F.min("it").alias("first")).where((F.col("n") > 1) | hot)
+                .groupBy("run").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.collect_set("part").alias("parts"))
+                .where("n > 1").select("run", "first", F.explode("parts").alias("part")))
+    shared = rows.join(runs, ["run", "part"]).checkpoint()
 
     place = lambda it: F.struct(F.col(f"{it}.doc").alias("doc"), F.col(f"{it}.line").alias("line"))
     later = shared.where(place("it") > place("first"))
