@@ -63,9 +63,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without lines that repeat an earlier line, and the numbers of the lines that went."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    repeated = repeated_lines(documents).checkpoint()
-    return (without_lines(documents, repeated).join(repeated.withColumnRenamed("lines", "removed_lines"), "doc_id", "left")
-            .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))))
+    return without_lines(documents, repeated_lines(documents), removed="removed_lines")
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,13 +98,16 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
                  .select("run", F.when(hot, F.pmod(F.hash("doc", "line"), F.lit(SPREAD))).otherwise(0).alias("part"),
                          F.struct("doc", "line", "size", "at").alias("it"))
                  .where("run is not null and part is not null").repartition("run", "part"))  # one exchange for both uses below
-    runs = (rows.groupBy("run", "part").agg(F.count("*").alias("n"), F.min("it").alias("first")).where((F.col("n") > 1) | hot)
-                .groupBy("run").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.collect_set("part").alias("parts"))
-                .where("n > 1").select("run", "first", F.explode("parts").alias("part")))
-    shared = rows.join(runs, ["run", "part"]).checkpoint()
+    # A run is shared if the hashes of its rows differ.
+    hashes = (rows.groupBy("run", "part").agg(F.min(F.xxhash64("it")).alias("low"), F.max(F.xxhash64("it")).alias("high"))
+                  .where((F.col("low") < F.col("high")) | hot)
+                  .groupBy("run").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("part").alias("parts"))
+                  .where("low < high").select("run", F.explode("parts").alias("part")))
+    shared = rows.join(hashes, ["run", "part"]).select("run", "it").checkpoint()
 
     place = lambda it: F.struct(F.col(f"{it}.doc").alias("doc"), F.col(f"{it}.line").alias("line"))
-    later = shared.where(place("it") > place("first"))
+    later = (shared.join(shared.groupBy("run").agg(F.min("it").alias("first")), "run")
+                   .where(place("it") > place("first")).checkpoint())
     gone = _matching(later.where(_may_match("first", "it", threshold)).select(place("first").alias("a"), place("it").alias("b")),
                      lines, threshold)
     left = later.join(gone.select(F.struct("doc", "line").alias("gone")), place("it") == F.col("gone"), "left_anti")
@@ -120,11 +123,14 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
                  .where(F.size("lines") > 0).select(F.col("doc").alias(key), F.sort_array("lines").alias("lines")))
 
 
-def without_lines(documents: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those lines; all columns stay."""
+def without_lines(documents: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text",
+                  removed: str | None = None) -> DataFrame:
+    """The documents without those lines; all columns stay. ``removed`` names a column for the numbers of the lines."""
     gone = repeated.select(F.col(key).alias("_key"), F.col("lines").alias("_gone"))
     parts = documents.join(gone, F.col(key) == F.col("_key"), "left").withColumn(
         "_parts", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("_gone"))
-    return parts.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "\n"))).select(*documents.columns)
+    shorter = F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "\n")
+    more = [F.coalesce("_gone", F.array().cast("array<int>")).alias(removed)] if removed else []
+    return (parts.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(shorter))
+                 .select(*documents.columns, *more))
