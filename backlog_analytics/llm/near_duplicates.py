@@ -5,8 +5,8 @@ the smallest values of many hash functions. In each run a node of the search dra
 and splits its texts by their values, so similar texts tend to go the same way. Nodes that are still large are split
 again. Runs repeat until two texts at the threshold meet with the wanted chance (``recall``).
 
-In a final node every text is compared with the node's smallest. Texts that are linked to it are in its class already;
-only the others are compared with the rest of the node. So a dense group costs one link a text, not one a pair, and its
+In a final node every text is compared with the one nearest to the node's centre. Texts that are linked to it are in its
+class already; only the others are compared with the rest of the node. So a dense group costs one link a text, not one a pair, and its
 class is the same. One sketch bit per function sorts out clear cases; close ones are decided on the full sets.
 
 Texts of one to four words are a single run. Texts without words, null or empty, are linked to nothing.
@@ -33,6 +33,7 @@ RECALL = 0.99
 FUNCTIONS = 256
 SMALL_NODE = 50
 MOST_SPLITS = 3
+COMPARED = 8  # texts of a node that all others are compared with to find its centre
 MARGIN = 0.13  # over three standard errors of a similarity estimated from FUNCTIONS bits
 BITS = [f"bits{i}" for i in range(FUNCTIONS // 64)]
 _FACTORS, _SHIFTS = np.random.default_rng(5).integers(0, 1 << 32, (2, FUNCTIONS), np.uint32) | np.uint32(1)
@@ -176,15 +177,19 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
         waiting = _split(large.join(sketches, "set"), 0, threshold)
 
     final = spark.read.parquet(small_nodes)
-    first = final.groupBy("node").agg(F.min(F.struct("set", *BITS)).alias("first"))
-    final = final.join(first, "node").withColumn("estimate", _estimate("", "first.")).select(
-        "node", "set", *BITS, F.col("first.set").alias("first"), "estimate").checkpoint()
-    to_first = final.where("set != first")
-    links = _similar(to_first.select(F.col("first").alias("a"), F.col("set").alias("b"), "estimate"), documents, sets,
-                     threshold, key, text)
-    apart = to_first.join(links.select(F.col("a").alias("first"), F.col("b").alias("set")), ["first", "set"], "left_anti")
+    some = (final.groupBy("node", F.pmod("set", F.lit(COMPARED)).alias("one_of")).agg(F.min(F.struct("set", *BITS)).alias("one"))
+                 .groupBy("node").agg(F.collect_list("one").alias("some")))
+    differing = F.aggregate("some", F.lit(0), lambda total, one: total + sum(
+        (F.bit_count(F.col(b).bitwiseXOR(one[b])) for b in BITS), F.lit(0)))
+    centre = (final.join(some, "node").select("node", F.struct((-differing).alias("near"), "set", *BITS).alias("it"))
+                   .groupBy("node").agg(F.max("it").alias("centre")))
+    pair = [F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")]
+    to_centre = (final.join(centre, "node").where("set != centre.set")
+                      .select("node", "set", *BITS, *pair, _estimate("", "centre.").alias("estimate")).checkpoint())
+    links = _similar(to_centre.select("a", "b", "estimate"), documents, sets, threshold, key, text)
+    apart = to_centre.join(links, ["a", "b"], "left_anti")
     others = (apart.select("node", F.col("set").alias("a"), *(F.col(b).alias(f"a_{b}") for b in BITS))
-                   .join(to_first.select("node", F.col("set").alias("b"), *BITS), "node").where("a != b")
+                   .join(to_centre.select("node", F.col("set").alias("b"), *BITS), "node").where("a != b")
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), _estimate("a_", "").alias("estimate")))
     links = links.unionByName(_similar(others, documents, sets, threshold, key, text)).distinct()
 
