@@ -20,7 +20,7 @@ UNKNOWN_RANK = 99
 # whitespace-normalised label (old text, new text).
 BAND_FIXES = [
     ("Months +", "Months+"), ("Month +", "Month+"),
-    ("18 Months+", "18+ Months"), ("18 Months +", "18+ Months"),
+    ("18 Months+", "18+ Months"),
     ("0- 3 Months", "0-3 Months"), ("3- 6 Months", "3-6 Months"),
     ("6- 9 Months", "6-9 Months"), ("9- 12 Months", "9-12 Months"),
     ("12- 15 Months", "12-15 Months"), ("15- 18 Months", "15-18 Months"),

@@ -81,6 +81,11 @@ def month_end_series(f: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return f.where(d == F.last_day(d)).groupBy(*keys, "archive_date").agg(F.sum("total").alias("value"))
 
 
+def _latest(series: DataFrame) -> Column:
+    """The table's latest month end, whichever series has it."""
+    return series.select(F.max("archive_date")).scalar()
+
+
 def _eligible(series: DataFrame, min_points: int) -> DataFrame:
     w = Window.partitionBy(*SERIES)
     return series.withColumn("_points", F.count(F.lit(1)).over(w)).where(F.col("_points") >= min_points)
@@ -94,9 +99,8 @@ def _run(series: DataFrame, origin: Column, horizon: int) -> DataFrame:
 def waitlist_forecast(f: DataFrame, horizon: int = HORIZON, min_points: int = MIN_POINTS) -> DataFrame:
     """Forecasts for the ``horizon`` month ends after the table's latest month end,
     for every series with values at ``min_points`` or more month ends."""
-    series = _eligible(month_end_series(f), min_points)
-    origin = series.select(F.max("archive_date")).scalar()
-    return _run(series, origin, horizon).drop("naive_total")
+    series = month_end_series(f)
+    return _run(_eligible(series, min_points), _latest(series), horizon).drop("naive_total")
 
 
 def forecast_backtest(f: DataFrame, horizon: int = HORIZON, min_points: int = MIN_POINTS) -> DataFrame:
@@ -105,9 +109,9 @@ def forecast_backtest(f: DataFrame, horizon: int = HORIZON, min_points: int = MI
     One row: the model's mean absolute error, the error of repeating each
     series' last value, and how many points were scored.
     """
-    series = _eligible(month_end_series(f), min_points)
-    last = series.select(F.max("archive_date")).scalar()
-    cutoff = F.last_day(F.add_months(last, -horizon))
+    all_series = month_end_series(f)
+    series = _eligible(all_series, min_points)
+    cutoff = F.last_day(F.add_months(_latest(all_series), -horizon))
     train = series.where(F.col("archive_date") <= cutoff)
     actual = series.where(F.col("archive_date") > cutoff).select(*SERIES, "archive_date", "value")
     scored = _run(train, cutoff, horizon).join(actual, [*SERIES, "archive_date"])

@@ -71,14 +71,14 @@ def read_clean_export(spark, path: str) -> DataFrame:
 def replace_snapshots(fact: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert by snapshot: each date in ``new_rows`` replaces that date's fact rows.
 
-    Kept rows keep their ids and get origin 'kept'; new rows are numbered after
-    the largest kept id, so a rerun with the same new rows gives the same rows.
+    Kept rows keep their ids and get origin 'kept'. The ids of new rows (from 1,
+    as :func:`conform_fact` gives them) go on after the largest kept id, so a
+    rerun with the same new rows gives the same rows.
     """
     dates = broadcast_if_small(new_rows.select("archive_date").distinct())
     kept = fact.join(dates, "archive_date", "left_anti").select(*FACT_COLUMNS)
     offset = F.coalesce(kept.select(F.max("id")).scalar(), F.lit(0))
-    loaded = add_row_ids(new_rows.select(*[c for c in FACT_COLUMNS if c != "id"]), LOAD_ORDER, "id",
-                         start=offset + F.lit(1))
+    loaded = new_rows.withColumn("id", F.col("id") + offset)
     return (kept.withColumn("origin", F.lit("kept"))
                 .unionByName(loaded.select(*FACT_COLUMNS).withColumn("origin", F.lit("loaded"))))
 

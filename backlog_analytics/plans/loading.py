@@ -62,7 +62,8 @@ def replace_snapshot_partitions_job(spark: SparkSession, fact_path: str, conform
     Uses dynamic partition overwrite on a Parquet table partitioned by
     ``archive_date``. New ids continue after the largest id kept outside those
     partitions, so rerunning after a stop rewrites the same partitions with the
-    same rows.
+    same rows. Rejects go to a folder of ``quarantine_path`` named for the dates
+    of the load, which a rerun replaces.
     """
     checkpoint_root(spark)
     conformed = conformed.checkpoint()
@@ -71,7 +72,9 @@ def replace_snapshot_partitions_job(spark: SparkSession, fact_path: str, conform
     loaded = merged.where(F.col("origin") == "loaded").select(*FACT_COLUMNS).checkpoint()
     (loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("archive_date").parquet(fact_path))
-    conformed.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    span = accepted.agg(F.min("archive_date"), F.max("archive_date")).first()
+    (conformed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite")
+        .parquet(f"{quarantine_path}/load={span[0]}_{span[1]}"))
     return {"loaded": loaded.count(), "rows": spark.read.parquet(fact_path).count()}
 
 

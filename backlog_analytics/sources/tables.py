@@ -33,19 +33,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded snapshot fact table ``waitlist_fact``."""
     return read_table(spark, data_dir, "waitlist_fact")
-
-
-def spread_narrow_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
-
-    A single large row group or unsplittable file is read by one task, which
-    then also does all the per-row parsing downstream. When the scan already
-    has at least as many partitions as cores (the normal case for a large
-    table) the frame is returned unchanged and no exchange is added. Hashing on
-    ``keys`` (a row's lineage) keeps the placement deterministic across task
-    retries.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
