@@ -8,8 +8,9 @@ decides. Of two similar lines the later one goes, by document key and then line
 Within the lines of one run, all are first compared with the earliest. Those that match it are gone; only the others
 are compared with the rest. Exact copies count as one line from the start.
 
-Lines of fewer than ``LEAST_WORDS`` words, such as headings and blank lines, stay. Lines of one to four words are one
-run. Null and empty texts come back as they are. Documents with equal keys share their line numbers. Other columns stay.
+Every line with a letter or digit takes part; blank lines and rules stay. Lines of one to four words are one run, so they
+match exact copies only, as do whole paragraphs in scripts without spaces. Marks belong to the letter before them, since
+they can tell words apart. Null and empty texts come back as they are. Documents with equal keys share their line numbers. Other columns stay.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from backlog_analytics.operators.joins import broadcast_if_small
 from backlog_analytics.session import checkpoint_root, run_folder
 
 RUN_WORDS = 5
-LEAST_WORDS = 4
+LEAST_WORDS = 1
 THRESHOLD = 0.8
 #: Runs are counted in so many groups, whatever the size of the corpus.
 COUNT_GROUPS = 1 << 16
@@ -32,7 +33,7 @@ SPREAD = 64
 
 def line_runs(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line as doc, line (from 0), words (their number), name (a hash of its words) and runs (their hashes)."""
-    spoken = F.trim(F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}]+", " "))
+    spoken = F.trim(F.regexp_replace(F.lower("value"), r"(?:^|[^\p{L}\p{N}\p{M}])[^\p{L}\p{N}]*", " "))
     hashes = (documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
               .select("doc", "line", spoken.alias("spoken"))
               .select("doc", "line", "spoken", F.transform(F.split("spoken", " "), lambda w: F.hash(w)).alias("hashes")))

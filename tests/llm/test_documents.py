@@ -209,7 +209,7 @@ def test_repeated_lines(spark, texts):
     for doc, text in sorted(texts.items())[:250]:
         for n, line in enumerate(text.split("\n")):
             runs, words = runs_of(line)
-            if words >= 4:
+            if words:
                 near = {k for r in runs for k in earlier.get(r, ())}
                 if any(alike(runs, set(k)) for k in near):
                     want.setdefault(doc, set()).add(n)
@@ -225,10 +225,16 @@ def test_lines_go_and_the_rest_stays(spark):
             (5, f"{base} here", "w")]
     documents = spark.createDataFrame(rows, "doc_id int, text string, line string")
     left = {r.doc_id: (r.text, r.line) for r in without_lines(documents, repeated_lines(documents)).collect()}
-    assert left == {1: rows[0][1:], 2: ("Title\n\nNew line of text", "y"), 3: (None, "z"), 4: ("", None), 5: ("", "w")}
+    assert left == {1: (f"Title\n{base} here", "x"), 2: ("\nNew line of text", "y"), 3: (None, "z"), 4: ("", None), 5: ("", "w")}
     assert repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    lines = ["And so.", "", "and SO", "这是一个没有空格的段落。", "---", "这是一个没有空格的段落。", "", "---", "कि", "की", "❤️", "☀️", "कि", "7", "7."]  # made up
+    documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "And so.\nnew")], "doc_id int, text string")
+    assert {r.doc_id: r.lines for r in repeated_lines(documents).collect()} == {1: [2, 5, 12, 14], 2: [0]}
+
+
 def test_near_duplicates(spark, texts):
     documents = spark.createDataFrame(sorted(texts.items()), "doc_id bigint, text string")
     sets = {d: runs_of(t, r"[0-9A-Za-z\x80-\U0010FFFF]+", lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t))[0] for d, t in texts.items()}
