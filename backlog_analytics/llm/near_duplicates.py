@@ -5,9 +5,10 @@ the smallest values of many hash functions. In each run a node of the search dra
 and splits its texts by their values, so similar texts tend to go the same way. Nodes that are still large are split
 again. Runs repeat until two texts at the threshold meet with the wanted chance (``recall``).
 
-In a final node every text is compared with the one nearest to the node's centre. Texts that are linked to it are in its
-class already; only the others are compared with the rest of the node. So a dense group costs one link a text, not one a pair, and its
-class is the same. One sketch bit per function sorts out clear cases; close ones are decided on the full sets.
+In a final node every text is compared by sketch bits with the one nearest to the node's centre, and those unlike it with
+the whole node. Texts linked in this way may be alike and form a group. Within each group the full sets of all texts are
+compared, in blocks that give one count and one link a text instead of one row a pair. So every similar text counts,
+whichever nodes it was in, and a dense group makes few rows.
 
 Texts of one to four words are a single run. Texts without words, null or empty, are linked to nothing.
 """
@@ -18,7 +19,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ FUNCTIONS = 256
 SMALL_NODE = 50
 MOST_SPLITS = 3
 COMPARED = 8  # texts of a node that all others are compared with to find its centre
+BLOCK = 200  # texts of a group that are compared with as many others in one task
+MOST_CELLS = 1 << 22  # of a matrix of texts and runs held at once
 MARGIN = 0.13  # over three standard errors of a similarity estimated from FUNCTIONS bits
 BITS = [f"bits{i}" for i in range(FUNCTIONS // 64)]
 _FACTORS, _SHIFTS = np.random.default_rng(5).integers(0, 1 << 32, (2, FUNCTIONS), np.uint32) | np.uint32(1)
@@ -111,12 +113,49 @@ def _split(sketches: DataFrame, runs: int, threshold: float) -> DataFrame:
     return sketches.mapInArrow(split, "node bigint, set bigint, " + ", ".join(f"{b} bigint" for b in BITS))
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, threshold: float, key: str, text: str) -> DataFrame:
-    """Of ``pairs`` (``a``, ``b``, ``estimate``) those whose sets are as similar as ``threshold``."""
-    pairs = pairs.where(F.col("estimate") >= threshold - MARGIN).dropDuplicates(["a", "b"]).checkpoint()
-    close = pairs.where(F.col("estimate") < threshold + MARGIN)
-    needed = (close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
-                   .select(F.col("id").alias(key)).distinct())
+def _compare(cell: pa.Table, threshold: float) -> pa.Table:
+    """For each text of a pair of blocks the number of similar ones, and one text for all that are connected there.
+
+    Texts of the same block are compared only where the block is paired with itself.
+    """
+    runs = [np.frombuffer(r, np.uint64) for r in cell["runs"].to_pylist()]
+    sizes = np.array([len(r) for r in runs])
+    together = np.concatenate(runs)
+    order = np.argsort(together, kind="stable")
+    texts, together = np.repeat(np.arange(len(runs)), sizes)[order], together[order]
+    starts = np.flatnonzero(np.concatenate([[True], together[1:] != together[:-1]]))
+    common = np.diff(np.append(starts, len(together)))
+    texts, common = texts[np.repeat(common > 1, common)], common[common > 1]
+    ends, shared = np.append(0, np.cumsum(common)), np.zeros((len(runs), len(runs)))
+    width = max(1, MOST_CELLS // len(runs))
+    for at in range(0, len(common), width):
+        some = common[at:at + width]
+        holds = np.zeros((len(runs), len(some)), np.float32)
+        holds[texts[ends[at]:ends[at + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
+        shared += holds @ holds.T
+    similar = shared / (sizes[:, None] + sizes - shared) >= threshold
+    np.fill_diagonal(similar, False)
+    if cell["low"][0] != cell["high"][0]:
+        block = cell["block"].to_numpy()
+        similar &= block[:, None] != block
+    near = np.arange(len(runs))
+    while True:
+        least = np.minimum(near, np.where(similar, near, len(near)).min(axis=1))
+        if (least == near).all():
+            break
+        near = least[least]
+    links = similar.sum(axis=1)
+    found = np.flatnonzero(links)
+    sets = cell["set"].to_numpy()
+    return pa.table({"set": sets[found], "near": sets[near[found]], "links": links[found]})
+
+
+def _similar(groups: DataFrame, documents: DataFrame, sets: DataFrame, threshold: float, key: str, text: str) -> DataFrame:
+    """``set``, ``near`` and ``links`` of the texts in ``groups`` (``id``, ``component``); the links of a set add up."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = (groups.join(sizes, "component")
+                     .select("component", F.col("id").alias("set"), "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")))
+    needed = sets.join(members.select("set"), "set").select(F.col("id").alias("_needed")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, text)):
@@ -124,25 +163,20 @@ def _similar(pairs: DataFrame, documents: DataFrame, sets: DataFrame, threshold:
             yield pa.record_batch([pa.array([set_name(r) for r in runs], pa.int64()),
                                    pa.array([r.tobytes() for r in runs], pa.binary())], names=["set", "runs"])
 
-    @F.pandas_udf("double")
-    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-        both = [(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(left, right)]
-        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in both], float)
-        return pd.Series(shared / (np.array([len(a) + len(b) for a, b in both], float) - shared))
-
-    runs = (documents.select(key, text).join(needed, key, "left_semi").mapInArrow(full, "set bigint, runs binary")
-                     .dropDuplicates(["set"]))
-    exact = (close.join(runs.select(F.col("set").alias("a"), F.col("runs").alias("left")), "a")
-                  .join(runs.select(F.col("set").alias("b"), F.col("runs").alias("right")), "b")
-                  .where(jaccard("left", "right") >= threshold))
-    return pairs.where(F.col("estimate") >= threshold + MARGIN).select("a", "b").unionByName(exact.select("a", "b")).checkpoint()
+    runs = (documents.select(key, text).join(needed, F.col(key).eqNullSafe(F.col("_needed")), "left_semi")
+                     .mapInArrow(full, "set bigint, runs binary").dropDuplicates(["set"]))
+    return (members.join(runs, "set").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                   .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                           "block", "set", "runs")
+                   .groupBy("component", "low", "high")
+                   .applyInArrow(lambda cell: _compare(cell, threshold), "set bigint, near bigint, links bigint").checkpoint())
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
                            key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, class_id (the smallest key of its class) and n_links.
 
-    ``n_links`` counts a document's copies and the links found from its text to different texts.
+    ``n_links`` counts a document's copies and all different texts of its class that are similar to its own.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -186,14 +220,16 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
     pair = [F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")]
     to_centre = (final.join(centre, "node").where("set != centre.set")
                       .select("node", "set", *BITS, *pair, _estimate("", "centre.").alias("estimate")).checkpoint())
-    links = _similar(to_centre.select("a", "b", "estimate"), documents, sets, threshold, key, text)
-    apart = to_centre.join(links, ["a", "b"], "left_anti")
+    maybe = F.col("estimate") >= threshold - MARGIN
+    apart = to_centre.where(~maybe)
     others = (apart.select("node", F.col("set").alias("a"), *(F.col(b).alias(f"a_{b}") for b in BITS))
                    .join(to_centre.select("node", F.col("set").alias("b"), *BITS), "node").where("a != b")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), _estimate("a_", "").alias("estimate")))
-    links = links.unionByName(_similar(others, documents, sets, threshold, key, text)).distinct()
+                   .select("a", "b", _estimate("a_", "").alias("estimate")))
+    groups = connected_components(to_centre.where(maybe).select("a", "b").unionByName(others.where(maybe).select("a", "b")))
+    similar = _similar(groups, documents, sets, threshold, key, text)
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.count("*").alias("links"))
+    counts = similar.groupBy("set").agg(F.sum("links").alias("links"))
+    links = similar.select(F.col("set").alias("a"), F.col("near").alias("b"))
     classes = (sets.join(connected_components(links).withColumnRenamed("id", "set"), "set", "left")
                    .withColumn("component", F.coalesce("component", "set")))
     smallest = classes.groupBy("component").agg(F.min("id").alias("class_id"))

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -202,6 +203,14 @@ def alike(a, b):
     return len(a & b) >= 0.8 * len(a | b) - 1e-9
 
 
+def test_links_in_a_chain_of_near_copies(spark):
+    texts = [" ".join(f"w{n}" for n in range(2 * i, 2 * i + 104)) for i in range(450)]  # each like its next few only
+    sets = [runs_of(t)[0] for t in texts]
+    want = [sum(alike(a, b) for b in sets) - 1 for a in sets]
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (0, n) for i, n in enumerate(want)}
+
+
 def test_repeated_lines(spark, texts):
     documents = spark.createDataFrame(sorted(texts.items())[:250] + [(-1, None)], "doc_id bigint, text string")
     got = {r.doc_id: set(r.lines) for r in repeated_lines(documents).collect()}
@@ -252,18 +261,27 @@ def test_near_duplicates(spark, texts):
         if alike(sets[a], sets[b]):
             x, y = sorted((root(a), root(b)))
             parent[y] = x
-    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents).collect()}
+    rows = near_duplicate_classes(documents).collect()
+    got = {r.doc_id: r.class_id for r in rows}
     want = {d: root(d) for d in texts}
     assert len(got) == len(want)
     wrong = [d for d in want if got[d] != want[d]]
     assert len(wrong) <= 0.01 * sum(want[d] != d for d in want) + 1
     assert all(alike(sets[d], sets[got[d]]) or root(d) == root(got[d]) for d in got)  # nothing is linked that isn't alike
+    copies, similar = Counter(frozenset(s) for s in sets.values() if s), {}
+    for a, b in pairs:
+        if sets[a] != sets[b] and alike(sets[a], sets[b]):
+            similar.setdefault(a, set()).add(frozenset(sets[b]))
+            similar.setdefault(b, set()).add(frozenset(sets[a]))
+    links = {d: max(0, copies[frozenset(s)] - 1) + len(similar.get(d, ())) for d, s in sets.items()}
+    assert sum(r.n_links != links[r.doc_id] for r in rows) <= 0.01 * sum(n > 0 for n in links.values()) + 1
+    assert all(r.n_links <= links[r.doc_id] for r in rows)
 
 
 def test_copies_in_one_large_group(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join(words + [f"n{i}"]), "s") for i in range(300)] + [(1000, None, "s"), (1001, "", "s"), (1002, "", "s"), (1003, "a b", "s")]
     got = {r.doc_id: r for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string, set string")).collect()}
-    assert {got[i].class_id for i in range(300)} == {0}
+    assert {(got[i].class_id, got[i].n_links) for i in range(300)} == {(0, 299)}
     assert all(got[i].class_id == i and got[i].n_links == 0 for i in range(1000, 1004))
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id int, text string")).count() == 0
