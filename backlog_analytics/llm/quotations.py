@@ -25,11 +25,22 @@ _ATTRIBUTION = r"^[ \t>]*On .{1,200} wrote:[ \t]*$"
 
 
 def quote_lines(text: Column) -> Column:
-    """A text's lines in order as array<struct<level, line>>; level 0 is the writer's own. Attributions are left out."""
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~line.rlike(_ATTRIBUTION))
-    return F.transform(lines, lambda line: F.struct(
+    """A text's lines in order as array<struct<level, line>>; level 0 is the writer's own.
+
+    Attributions are left out where a deeper quotation follows, at once or after blank lines. Others are plain text.
+    """
+    every = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _SIGNS, 0), "[^>]", "")).alias("level"),
-        F.regexp_replace(line, _SIGNS + " ?", "").alias("line")))
+        F.regexp_replace(line, _SIGNS + " ?", "").alias("line"), line.rlike(_ATTRIBUTION).alias("attribution")))
+
+    def without_attributions(lines: Column) -> Column:
+        def quotes(x: Column, i: Column) -> Column:
+            later = F.filter(F.slice(lines, i + 2, F.size(lines)), lambda y: (y.level > x.level) | (F.trim(y.line) != ""))
+            return F.coalesce(F.get(later, F.lit(0)).level > x.level, F.lit(False))
+        return F.filter(lines, lambda x, i: ~(x.attribution & quotes(x, i)))
+
+    kept = F.get(F.transform(F.array(every), without_attributions), F.lit(0))  # so the lines are cut only once
+    return F.transform(kept, lambda x: F.struct(x.level.alias("level"), x.line.alias("line")))
 
 
 def quoted_passages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backlog_analytics.llm import jobs
 from backlog_analytics.llm.quality import fit_quality, score_quality
-from backlog_analytics.llm.quotations import reply_conversations
+from backlog_analytics.llm.quotations import quote_lines, reply_conversations
 from backlog_analytics.llm.toxicity import fit_toxicity, score_toxicity
 from backlog_analytics.llm.vector_search import top_k_inner_product, whole_vectors
 
@@ -81,6 +81,15 @@ def test_search_over_odd_vectors(spark):
     assert search(vectors.limit(0), 2) == []
 
 
+def test_only_lines_before_a_quotation_are_attributions(spark):
+    own = "On page 3 the author wrote:\nOn Monday, Ann wrote:\n\n> On Sunday, Bo wrote:\n>\n> > hello\n> On page 4 he wrote:\n> bye\nOn it I wrote:"  # made up
+    rows = spark.createDataFrame([(1, own), (2, None)], "id int, text string").select("id", quote_lines(F.col("text")).alias("lines"))
+    found = {r.id: r.lines for r in rows.collect()}
+    assert [(x.level, x.line) for x in found[1] if x.line] == [
+        (0, "On page 3 the author wrote:"), (2, "hello"), (1, "On page 4 he wrote:"), (1, "bye"), (0, "On it I wrote:")]
+    assert found[2] is None
+
+
 def test_conversations_from_quotations(spark):
     """Made-up mails: nested quotes, a trimmed and rewrapped quote, a lost message, common greetings, odd rows."""
     rows = [
