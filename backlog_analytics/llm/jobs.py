@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backlog_analytics.llm import credentials, personal_data as personal
 from backlog_analytics.llm.contamination import find_test_passages
+from backlog_analytics.llm.fill_in_middle import fill_in_middle, restored_text
 from backlog_analytics.llm.near_duplicates import near_duplicate_classes
 from backlog_analytics.llm.packing import pack_pieces, token_pieces
-from backlog_analytics.llm.personal_data import KINDS, find_personal_data
 from backlog_analytics.llm.quality import fit_quality, score_quality
 from backlog_analytics.llm.repeated_lines import repeated_lines, without_lines
 from backlog_analytics.llm.token_files import read_token_files, write_token_files
@@ -99,15 +100,31 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in each document: counts by kind and where it is."""
+def _counted_spans(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """How many base spans of each kind documents hold, their checksum, and a list of all spans."""
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    found = find_personal_data(read_table(spark, data_dir, "documents"))
     return (found.withColumn("base", F.filter("spans", lambda s: s.base))
-                 .select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                 .select("doc_id", *map(count, kinds), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                          listed(F.col("spans")).alias("spans")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where it is."""
+    return _counted_spans(personal.find_personal_data(read_table(spark, data_dir, "documents")), personal.KINDS)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind and where they are."""
+    return _counted_spans(credentials.find_credentials(read_table(spark, data_dir, "documents")), credentials.KINDS)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of each document, as checksums of the example and of the text restored from it."""
+    found = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
