@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -35,20 +36,24 @@ def build_session(master: str | None = None, app_name: str = "backlog-analytics"
     return builder.getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def _local_checkpoints() -> str:
+    """This process's own checkpoint folder, for local sessions only."""
+    return tempfile.mkdtemp(prefix="backlog-checkpoints-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent and the session runs in local mode (tests, a
-    laptop), a fresh local folder is made and recorded in the session so later
-    calls in the run agree on it. On a cluster the setting must name shared
-    storage, so its absence is an error.
+    laptop), a fresh local folder serves the whole process. On a cluster the
+    setting must name shared storage, so its absence is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="backlog-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _local_checkpoints()
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
