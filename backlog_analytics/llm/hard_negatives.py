@@ -106,7 +106,7 @@ def _scan(vectors: DataFrame, anchors: DataFrame, blocks: int, search: Callable)
     dealt = (vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(False).alias("is_anchor"), "*")
                     .unionByName(anchors.select(every_block.alias("block"), F.lit(True).alias("is_anchor"), "*"), allowMissingColumns=True)
                     .withColumn("size", F.size("vector"))
-                    .repartition(blocks, "size", "block").sortWithinPartitions("size", "block", "is_anchor"))
+                    .repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("size", "block", "is_anchor"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         here, held, block = None, [], None
