@@ -8,9 +8,15 @@ decides. Of two similar lines the later one goes, by document key and then line
 Within the lines of one run, all are first compared with the earliest. Those that match it are gone; only the others
 are compared with the rest. Exact copies count as one line from the start.
 
-Every line with a letter or digit takes part; blank lines and rules stay. Lines of one to four words are one run, so they
+Every line with a letter or digit takes part; blank lines and rules stay. Lines of one to five words are one run, so they
 match exact copies only, as do whole paragraphs in scripts without spaces. Marks belong to the letter before them, since
-they can tell words apart. Null and empty texts come back as they are. Documents with equal keys share their line numbers. Other columns stay.
+they can tell words apart.
+
+Words and whole lines are compared by 64-bit hashes. Runs have 32 bits, as they take the most room; a line always has two
+or more of them where they decide.
+
+Null and empty texts come back as they are, as do documents without a key. Documents with equal keys share their line
+numbers. Other columns stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -31,17 +37,27 @@ HOT_DOUBLINGS = 4
 SPREAD = 64
 
 
+def _joined(left: str, right: str, ahead: int) -> Column:
+    """For each element of ``left`` its hash together with the element of ``right`` so many places ahead."""
+    return F.zip_with(left, F.slice(right, F.lit(ahead + 1), F.greatest(F.size(right), F.lit(1))), lambda a, b: F.hash(a, b))
+
+
 def line_runs(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every line as doc, line (from 0), words (their number), name (a hash of its words) and runs (their hashes)."""
+    """Every line as doc, line (from 0), words (their number), runs (their hashes) and name.
+
+    Lines of one name have the same runs. It is a hash of all words or, in lines with a single run, of that run's.
+    """
     spoken = F.trim(F.regexp_replace(F.lower("value"), r"(?:^|[^\p{L}\p{N}\p{M}])[^\p{L}\p{N}]*", " "))
     hashes = (documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
               .select("doc", "line", spoken.alias("spoken"))
-              .select("doc", "line", "spoken", F.transform(F.split("spoken", " "), lambda w: F.hash(w)).alias("hashes")))
-    words = F.when(F.col("spoken") == "", 0).otherwise(F.size("hashes"))
-    runs = F.transform(F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - (RUN_WORDS - 1), F.lit(1))),
-                       lambda h, i: F.hash(h, *(F.get("hashes", i + ahead) for ahead in range(1, RUN_WORDS))))
-    return hashes.select("doc", "line", words.alias("words"), F.xxhash64("spoken").alias("name"),
-                         F.array_distinct(runs).alias("runs"))
+              .select("doc", "line", F.when(F.col("spoken") == "", F.array().cast("array<bigint>"))
+                      .otherwise(F.transform(F.split("spoken", " "), lambda w: F.xxhash64(w))).alias("hashes")))
+    # Runs of two, of four and then of five words.
+    runs = (hashes.withColumn("twos", _joined("hashes", "hashes", 1)).withColumn("fours", _joined("twos", "twos", 2))
+                  .withColumn("runs", F.array_distinct(F.slice(_joined("fours", "hashes", RUN_WORDS - 1), F.lit(1),
+                                                               F.greatest(F.size("hashes") - (RUN_WORDS - 1), F.lit(1))))))
+    named = F.when(F.size("runs") == 1, F.slice("hashes", 1, RUN_WORDS)).otherwise(F.col("hashes"))
+    return runs.select("doc", "line", F.size("hashes").alias("words"), F.xxhash64(named).alias("name"), "runs")
 
 
 def _rarity(lines: DataFrame) -> tuple[Column, int]:
@@ -92,8 +108,9 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
     by_rarity = F.sort_array(F.transform("runs", lambda r: F.shiftleft(F.get(doublings, F.pmod(r, F.lit(COUNT_GROUPS))), 32)
                                          + r.cast("bigint").bitwiseAND(0xFFFFFFFF)))
     prefix = F.slice(by_rarity, F.lit(1), F.size("runs") - F.ceil(F.size("runs") * threshold - 1e-9).cast("int") + 1)
-    first = (lines.select("name", "words", F.struct("doc", "line", F.size("runs").alias("size"), prefix.alias("prefix")).alias("it"))
-                  .groupBy("name", "words").agg(F.min("it").alias("it")).select("it.*"))
+    first = (lines.where(F.size("runs") > 1)  # lines with one run only match those of the same name
+                  .select("name", F.struct("doc", "line", F.size("runs").alias("size"), prefix.alias("prefix")).alias("it"))
+                  .groupBy("name").agg(F.min("it").alias("it")).select("it.*"))
     hot = F.shiftright("run", 32) > average + HOT_DOUBLINGS
     rows = (first.select("doc", "line", "size", F.posexplode("prefix").alias("at", "run"))
                  .select("run", F.when(hot, F.pmod(F.hash("doc", "line"), F.lit(SPREAD))).otherwise(0).alias("part"),
@@ -116,7 +133,7 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
                   .where((place("a") < place("b")) & _may_match("a", "b", threshold)).select(place("a").alias("a"), place("b").alias("b")))
     gone = gone.unionByName(_matching(others, lines, threshold))
 
-    kept = (lines.groupBy("name", "words").agg(F.min(F.struct("doc", "line")).alias("it")).select("it.*")
+    kept = (lines.groupBy("name").agg(F.min(F.struct("doc", "line")).alias("it")).select("it.*")
                  .join(gone, ["doc", "line"], "left_anti"))
     return (lines.select("doc", "line", F.lit(None).cast("int").alias("kept"))
                  .unionByName(kept.select("doc", "line", F.col("line").alias("kept")))
@@ -127,11 +144,12 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD, least_wor
 def without_lines(documents: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text",
                   removed: str | None = None) -> DataFrame:
     """The documents without those lines; all columns stay. ``removed`` names a column for the numbers of the lines."""
-    gone = repeated.select(F.col(key).alias("_key"), F.col("lines").alias("_gone"))
-    parts = documents.join(gone, F.col(key) == F.col("_key"), "left").withColumn(
-        "_parts", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("_gone"))
-    shorter = F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "\n")
-    more = [F.coalesce("_gone", F.array().cast("array<int>")).alias(removed)] if removed else []
-    return (parts.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(shorter))
-                 .select(*documents.columns, *more))
+    free = "_" * (1 + max(map(len, documents.columns)))  # longer than any name in use
+    owner, lines, parts = free + "key", free + "lines", free + "parts"
+    rows = (documents.join(repeated.select(F.col(key).alias(owner), F.col("lines").alias(lines)), F.col(key) == F.col(owner), "left")
+                     .withColumn(parts, F.when(F.col(lines).isNotNull(), F.split(text, "\n"))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(lines))
+    shorter = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
+    more = [F.coalesce(lines, F.array().cast("array<int>")).alias(removed)] if removed else []
+    return (rows.withColumn(text, F.when(F.col(lines).isNull(), F.col(text)).otherwise(shorter))
+                .select(*documents.columns, *more))

@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from backlog_analytics.llm import jobs
@@ -244,6 +245,23 @@ def test_short_lines_repeat_too(spark):
     assert {r.doc_id: r.lines for r in repeated_lines(documents).collect()} == {1: [2, 5, 12, 14], 2: [0]}
 
 
+def test_lines_that_differ_in_a_number_stay(spark):
+    """Many made-up lines of three to nine words: hashes of 32 bits would take some for copies."""
+    numbers = spark.range(300_000).selectExpr("id", "cast(id * 7919 + 100000 as string) n")
+    lines = numbers.selectExpr("id % 50 doc_id", "concat('Invoice number ', n) a", "concat('Paid on ', n, ' by bank') b",
+                               "concat('We sent number ', n, ' to the old address again') c")
+    documents = lines.groupBy("doc_id").agg(F.array_join(F.collect_list(F.concat_ws("\n", "a", "b", "c")), "\n").alias("text"))
+    assert repeated_lines(documents).collect() == []
+
+
+def test_one_repeated_run_and_clashing_names(spark):
+    documents = spark.createDataFrame([(1, "la la la la la\nnew", 1, 2), (2, "La la la la la la la\nla la la la", 3, 4), (None, "new", 5, 6)],
+                                      "doc_id int, text string, _key int, lines int")
+    left = without_lines(documents, repeated_lines(documents), removed="gone").collect()
+    assert {tuple(r)[:-1] for r in left} == {(1, "la la la la la\nnew", 1, 2), (2, "la la la la", 3, 4), (None, "new", 5, 6)}
+    assert {r.doc_id: r.gone for r in left} == {1: [], 2: [0], None: []}
+
+
 def test_near_duplicates(spark, texts):
     documents = spark.createDataFrame(sorted(texts.items()), "doc_id bigint, text string")
     sets = {d: runs_of(t, r"[0-9A-Za-z\x80-\U0010FFFF]+", lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t))[0] for d, t in texts.items()}
