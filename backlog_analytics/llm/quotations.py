@@ -14,6 +14,8 @@ without a key are conversations of their own. Messages without a time count as s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,23 +26,27 @@ _SIGNS = r"^(?:[ \t]*>)+"
 _ATTRIBUTION = r"^[ \t>]*On .{1,200} wrote:[ \t]*$"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def quote_lines(text: Column) -> Column:
     """A text's lines in order as array<struct<level, line>>; level 0 is the writer's own.
 
-    Attributions are left out where a deeper quotation follows, at once or after blank lines. Others are plain text.
+    Attributions are left out where the next line that isn't blank is quoted more deeply. Others are plain text.
     """
-    every = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
+    every = F.transform(F.split(text, r"\r?\n"), lambda line, i: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _SIGNS, 0), "[^>]", "")).alias("level"),
-        F.regexp_replace(line, _SIGNS + " ?", "").alias("line"), line.rlike(_ATTRIBUTION).alias("attribution")))
+        F.regexp_replace(line, _SIGNS + " ?", "").alias("line"), line.rlike(_ATTRIBUTION).alias("attribution"), i.alias("at")))
 
     def without_attributions(lines: Column) -> Column:
-        def quotes(x: Column, i: Column) -> Column:
-            later = F.filter(F.slice(lines, i + 2, F.size(lines)), lambda y: (y.level > x.level) | (F.trim(y.line) != ""))
-            return F.coalesce(F.get(later, F.lit(0)).level > x.level, F.lit(False))
-        return F.filter(lines, lambda x, i: ~(x.attribution & quotes(x, i)))
+        def attributions(written: Column) -> Column:
+            return F.filter(written, lambda x, i: x.attribution & (F.get(written, i + 1).level > x.level)).at
+        gone = _once(F.filter(lines, lambda x: F.trim(x.line) != ""), attributions)
+        return F.transform(F.array_except(lines.at, gone), lambda i: F.get(lines, i))
 
-    kept = F.get(F.transform(F.array(every), without_attributions), F.lit(0))  # so the lines are cut only once
-    return F.transform(kept, lambda x: F.struct(x.level.alias("level"), x.line.alias("line")))
+    return F.transform(_once(every, without_attributions), lambda x: F.struct(x.level.alias("level"), x.line.alias("line")))
 
 
 def quoted_passages(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
@@ -51,10 +57,10 @@ def quoted_passages(messages: DataFrame, key: str = "message_id", text: str = "t
         here, before = F.get("lines", i), F.get("lines", i - 1)
         return (F.trim(here.line) != "") & ((i == 0) | (F.trim(before.line) == "") | (before.level != here.level))
 
-    found = (lines.where(F.size("lines") > 0)
-                  .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), starts))
-                  .select(key, "lines", F.posexplode("starts").alias("n", "start"),
-                          F.get("starts", F.col("n") + 1).alias("next")))
+    # A plain explode would filter for texts with passages first, and cut every text again for that.
+    found = (lines.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), starts))
+                  .select(key, "lines", F.posexplode_outer("starts").alias("n", "start"),
+                          F.get("starts", F.col("n") + 1).alias("next")).where("start is not null"))
     part = F.slice("lines", F.col("start") + 1, F.coalesce("next", F.size("lines")) - F.col("start"))
     plain = F.trim(F.regexp_replace(F.lower(F.array_join(part.line, " ")), r"\s+", " "))
     return (found.select(key, F.get("lines", F.col("start")).level.alias("level"), plain.alias("plain"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -111,6 +112,18 @@ def test_conversations_from_quotations(spark):
     assert reply_conversations(spark.createDataFrame([], "message_id string, sent int, text string")).count() == 0
 
 
+def test_long_mail_takes_time_in_proportion(spark):
+    """A made-up mail of 10,000 attributions, each before a quoted line or own text."""
+    text = "\n".join(f"On day {n} Ann wrote:\n{'> ' if n % 2 else ''}line {n}" for n in range(10_000))
+    mails = spark.createDataFrame([(1, 1, text), (2, 2, "> line 4")], "message_id int, sent int, text string")
+    reply_conversations(mails.limit(0)).count()
+    start = time.monotonic()
+    first, second = sorted(reply_conversations(mails).collect(), key=lambda r: r.message_id)
+    assert time.monotonic() - start < 60
+    assert first.text.split("\n") == [x for n in range(0, 10_000, 2) for x in (f"On day {n} Ann wrote:", f"line {n}")]
+    assert (second.answers, second.text) == (None, "")
+
+
 def test_long_thread_and_common_greeting(spark):
     rows = [(0, 0, "start of it")] + [(i, i, f"Hi\nreply number {i}\n> {'start of it' if i == 1 else f'reply number {i - 1}'}") for i in range(1, 300)]
     rows = [(k, s, t.replace("Hi\n", "Hi\n\n")) for k, s, t in rows]
