@@ -59,15 +59,15 @@ def stack_extracts(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def normalise_extracts(stacked: DataFrame) -> DataFrame:
+def normalise_extracts(stacked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Text cleaned, dates and numbers parsed, bands repaired, defaults filled.
 
-    Lineage columns are dropped, since every remaining column counts towards
-    duplicate detection. Each field's cleaned text is computed once in its own
+    Lineage columns are dropped unless in ``keep``, since every remaining column
+    counts towards duplicate detection. Each field's cleaned text is computed once in its own
     projection and the parsers read that column, so the regular expressions
     run once per field rather than once per reference.
     """
-    out = stacked.drop(*[c for c in LINEAGE_COLUMNS if c in stacked.columns])
+    out = stacked.drop(*[c for c in LINEAGE_COLUMNS if c not in keep])
     out = out.withColumns({c: clean_text(c) for c in RAW_COLUMNS if c in out.columns})
     out = out.withColumns({
         "archive_date": parse_date("archive_date"),
@@ -138,16 +138,17 @@ def dataset_overview(df: DataFrame, date_col: str = "archive_date") -> DataFrame
                   F.array_join(F.array_sort(F.collect_set("case_type")), ", ").alias("case_types"))
 
 
-def _stacked_sql() -> str:
+def _stacked_sql(more: str = "") -> str:
+    """Both line tables stacked and filled, with ``more`` columns as they are (names, each with a comma after it)."""
     return f"""
 WITH stacked AS (
-  SELECT archive_date, specialty_hipe, specialty_name, case_type, adult_child, age_profile, time_bands, total
+  SELECT {more} archive_date, specialty_hipe, specialty_name, case_type, adult_child, age_profile, time_bands, total
   FROM inpatient_lines
   UNION ALL
-  SELECT archive_date, specialty_hipe, speciality, 'Outpatient', adult_child, age_profile, time_bands, total
+  SELECT {more} archive_date, specialty_hipe, speciality, 'Outpatient', adult_child, age_profile, time_bands, total
   FROM outpatient_lines),
 filled AS (
-  SELECT {parse_date_sql(clean_text_sql('archive_date'))} AS archive_date,
+  SELECT {more} {parse_date_sql(clean_text_sql('archive_date'))} AS archive_date,
          {parse_number_sql(clean_text_sql('specialty_hipe'))} AS specialty_hipe,
          coalesce({clean_text_sql('specialty_name')}, 'Unknown') AS specialty_name,
          {clean_text_sql('case_type')} AS case_type,
@@ -159,6 +160,7 @@ filled AS (
 
 
 FILLED_EXTRACTS_SQL = _stacked_sql()
+FILLED_ARRIVALS_SQL = _stacked_sql("received_at,")
 CLEAN_WAITLIST_EXTRACTS_SQL = FILLED_EXTRACTS_SQL + f""",
 mapping AS ({LOAD_SPECIALTY_MAPPING_SQL}),
 deduped AS (SELECT DISTINCT * FROM filled)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backlog_analytics.operators import quality
+from backlog_analytics.operators import deliveries, quality
 from backlog_analytics.plans.ingest import read_lines, specialty_mapping
 
 
@@ -50,3 +50,8 @@ def unmapped_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
 def specialty_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specialty labels that differ only in letter case or accents."""
     return quality.specialty_label_variants(_stacked(spark, data_dir, ["specialty_name", "total"]))
+
+
+def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late lines have changed each snapshot's totals since they were first published."""
+    return deliveries.snapshot_revisions(*read_lines(spark, data_dir))

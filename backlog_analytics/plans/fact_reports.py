@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backlog_analytics.operators import cohorts, kpis, profiling, snapshots, trends
+from backlog_analytics.operators import cohorts, kpis, profiling, snapshots, trends, waiting
 from backlog_analytics.sources.tables import read_fact
 
 
@@ -256,3 +256,18 @@ def metric_toggle(spark: SparkSession, data_dir: str, by: str = "case_type", met
 def rank_specialties(spark: SparkSession, data_dir: str, metric: str = "median", n: int = 10) -> DataFrame:
     """Specialties ranked by median patients per row."""
     return profiling.rank_specialties(read_fact(spark, data_dir), metric, n)
+
+
+def band_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each waiting-time band that still waits three months later, to see where the backlog doesn't clear."""
+    return waiting.band_progression(read_fact(spark, data_dir))
+
+
+def patient_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined and left each list per quarter and the months to clear it, to see where capacity falls short."""
+    return waiting.patient_flow(read_fact(spark, data_dir))
+
+
+def waiting_time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and upper quartile of the months that patients have been waiting."""
+    return waiting.waiting_time_quartiles(read_fact(spark, data_dir))

@@ -1,7 +1,7 @@
 """Sketch-based profiles against exact brute-force answers.
 
 The approximate jobs have no exact reference query, so each is checked
-against what it approximates: distinct counts within the HyperLogLog error,
+against what it approximates: distinct counts within the sketch's error,
 and quantiles within the stated rank error of the sorted values.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from backlog_analytics.operators import profiling
 from backlog_analytics.plans import fact_reports, ingest
@@ -39,9 +40,16 @@ def fact_dir(request):
 def test_approx_distinct_counts_close_to_exact(spark, fact_dir):
     got = fact_reports.approx_distinct_counts(spark, fact_dir).first().asDict()
     fact = read_fact(spark, fact_dir).toPandas()
-    for name, col in DISTINCT_COLUMNS.items():
-        exact = fact[col].nunique(dropna=True)
-        assert abs(got[name] - exact) <= max(1, 0.05 * exact), (name, got[name], exact)
+    assert got == {name: fact[col].nunique(dropna=True) for name, col in DISTINCT_COLUMNS.items()}
+
+
+def test_approx_distinct_counts_of_many_values(spark):
+    """Exact for small sets, within 5% for large ones, and 0 where there is no value."""
+    ids = spark.range(200_000)
+    for n in (0, 1, 19, 5_000, 200_000):
+        row = profiling.approx_distinct_counts(ids.select(
+            *[F.when(F.col("id") < n, F.concat(F.lit(c), "id")).alias(c) for c in DISTINCT_COLUMNS.values()])).first()
+        assert all(abs(found - n) <= (0.05 * n if n > 10_000 else 0) for found in row), (n, row)
 
 
 def test_approx_total_quantiles_within_rank_error(spark, fact_dir):
