@@ -56,14 +56,14 @@ def replace_snapshots_from_extracts(spark: SparkSession, data_dir: str) -> DataF
 
 
 def replace_snapshot_partitions_job(spark: SparkSession, fact_path: str, conformed: DataFrame,
-                                    quarantine_path: str) -> dict:
+                                    quarantine_path: str, load_id: str) -> dict:
     """Overwrite only the snapshot partitions the new rows carry; other snapshots stay untouched.
 
     Uses dynamic partition overwrite on a Parquet table partitioned by
     ``archive_date``. New ids continue after the largest id kept outside those
     partitions, so rerunning after a stop rewrites the same partitions with the
-    same rows. Rejects go to a folder of ``quarantine_path`` named for the dates
-    of the load, which a rerun replaces.
+    same rows. Rejects go to the folder of ``quarantine_path`` for ``load_id``,
+    which only a rerun under the same id replaces.
     """
     checkpoint_root(spark)
     conformed = conformed.checkpoint()
@@ -72,9 +72,8 @@ def replace_snapshot_partitions_job(spark: SparkSession, fact_path: str, conform
     loaded = merged.where(F.col("origin") == "loaded").select(*FACT_COLUMNS).checkpoint()
     (loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("archive_date").parquet(fact_path))
-    span = accepted.agg(F.min("archive_date"), F.max("archive_date")).first()
     (conformed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite")
-        .parquet(f"{quarantine_path}/load={span[0]}_{span[1]}"))
+        .parquet(f"{quarantine_path}/load={load_id}"))
     return {"loaded": loaded.count(), "rows": spark.read.parquet(fact_path).count()}
 
 

@@ -100,11 +100,13 @@ def test_replace_snapshots_keeps_other_dates_and_is_idempotent(spark, small_dir,
     fact.write.partitionBy("archive_date").parquet(path)
     conformed = jobs.conform_fact_load(spark, small_dir)
     quarantine = os.path.join(scratch_dir, "rejects")
-    first = jobs.replace_snapshot_partitions_job(spark, path, conformed, quarantine)
+    first = jobs.replace_snapshot_partitions_job(spark, path, conformed, quarantine, "first")
     snapshot1 = spark.read.parquet(path).collect()
     rejected = spark.read.parquet(quarantine).count()
-    second = jobs.replace_snapshot_partitions_job(spark, path, conformed, quarantine)
+    second = jobs.replace_snapshot_partitions_job(spark, path, conformed, quarantine, "first")
     assert first == second
     assert spark.read.parquet(quarantine).count() == rejected == conformed.where("reject_reason is not null").count()
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, snapshot1))
     assert first["rows"] == result.count()
+    jobs.replace_snapshot_partitions_job(spark, path, conformed, quarantine, "second")  # the same dates, another load
+    assert spark.read.parquet(quarantine).count() == 2 * rejected
