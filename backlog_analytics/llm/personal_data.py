@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -25,6 +26,7 @@ from backlog_analytics.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 16  # atoms in a segment
+LONGEST_CASE = 60  # atoms in a training case; longer ones are number tables
 NEW = (-0.5,) * len(KINDS)  # weights of a feature before training, so that unknown shapes count as text
 Span = tuple[str, int, int]
 
@@ -102,7 +104,7 @@ class SpanField:
         end = 0
         for match in _PLACE.finditer(text):
             start = match.start()
-            while start > end and start > match.start() - 64 and not text[start - 1].isspace():
+            while start > end and not text[start - 1].isspace():
                 start -= 1
             end = match.end()
             yield start, end
@@ -161,7 +163,7 @@ class SpanField:
                     atoms = _ATOM.findall(place)
                     at = [0, *accumulate(map(len, atoms))]
                     truth = {(at.index(a), at.index(b)): KINDS.index(k) for k, a, b in spans if a in at and b in at}
-                    if len(atoms) <= 60 and (segments := list(self.segments(atoms))):  # longer ones are number tables
+                    if len(atoms) <= LONGEST_CASE and (segments := list(self.segments(atoms))):
                         cases.append((len(atoms), segments, truth))
         for _ in range(rounds):
             for size, segments, truth in cases:
@@ -196,12 +198,18 @@ class SpanField:
         out = []
         for start, end in self.places(text):
             atoms = _ATOM.findall(text[start:end])
-            for kind, i, j in self.best(atoms, list(self.segments(atoms))):
-                a = start + sum(map(len, atoms[:i]))
-                out.append((kind, a, a + sum(map(len, atoms[i:j]))))
+            at = list(accumulate(map(len, atoms), initial=start))
+            out += [(kind, at[i], at[j]) for kind, i, j in self.best(atoms, list(self.segments(atoms)))]
         return out
 
 
+def apart(spans: list[Span], base: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``base``, which is ordered by start."""
+    starts = [s[1] for s in base]
+    reached = list(accumulate((s[2] for s in base), max, initial=0))
+    return [s for s in spans if reached[bisect_left(starts, s[2])] <= s[1]]
+
+
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text",
                        training_texts: int = 1000) -> DataFrame:
     """One row per document: ``key`` and spans (kind, start, end, base), by start and kind.
@@ -209,8 +217,9 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "t
     ``base`` marks spans by the exact rules. Others come from the field and never overlap a base span. It is fitted on
     ``training_texts`` documents that hold a digit or an at sign, chosen by the hash of their key.
     """
-    sample = (documents.select(key, text).where(F.col(text).rlike("[0-9@]"))
-                       .orderBy(F.xxhash64(F.col(key)), key).limit(training_texts))
+    # Keys are chosen first, so that no more texts than those travel. Of rows with one key, one text is taken.
+    chosen = documents.where(F.col(text).rlike("[0-9@]")).select(key).distinct().orderBy(F.xxhash64(key), key).limit(training_texts)
+    sample = documents.select(key, text).join(F.broadcast(chosen), key).groupBy(key).agg(F.max(text)).orderBy(F.xxhash64(key), key)
     weights = SpanField().train([r[1] for r in sample.collect()]).weights
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
@@ -219,7 +228,7 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "t
         if not value or not _TRIGGER.search(value):
             return []
         base = base_spans(value)
-        more = [s for s in SpanField(shared.value).spans(value) if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+        more = apart(SpanField(shared.value).spans(value), base)
         found = sorted([(*s, True) for s in base] + [(*s, False) for s in more], key=lambda s: (s[1], KINDS.index(s[0])))
         return [dict(zip(("kind", "start", "end", "base"), s)) for s in found]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from array import array
 from collections import Counter
@@ -19,7 +20,7 @@ from backlog_analytics.llm import jobs
 from backlog_analytics.llm.contamination import find_test_passages
 from backlog_analytics.llm.near_duplicates import near_duplicate_classes
 from backlog_analytics.llm.packing import build_sequences, pack_pieces, place, token_pieces
-from backlog_analytics.llm.personal_data import base_spans, find_personal_data
+from backlog_analytics.llm.personal_data import NEW, SpanField, apart, base_spans, find_personal_data
 from backlog_analytics.llm.repeated_lines import repeated_lines, without_lines
 from backlog_analytics.llm.token_files import read_matrix, read_token_files, write_token_files
 from backlog_analytics.llm.tokens import default_vocabulary
@@ -195,6 +196,37 @@ def test_span_model_adds_unusual_forms(spark):
     assert found[901] == found[902] == found[903] == []
 
 
+def test_best_segmentation_of_all():
+    """The dynamic programme against every way to choose segments, with random weights."""
+    atoms, draw = ["+", "12", " ", "3456789", "-", "0123", "@", "a"], np.random.default_rng(4)
+    for _ in range(20):
+        field = SpanField()
+        segments = list(field.segments(atoms))
+        field.weights = {f: draw.normal(size=len(NEW)).tolist() for _, _, features in segments for f in features}
+        scores = {(i, j): max(map(sum, zip(*(field.weights[f] for f in features)))) for i, j, features in segments}
+
+        def best(start):
+            return max([0.0, *(score + best(j) for (i, j), score in scores.items() if i >= start)])
+        assert sum(scores[i, j] for _, i, j in field.best(atoms, segments)) == pytest.approx(best(0))
+
+
+def test_spans_apart_from_others():
+    draw = np.random.default_rng(6)
+    for _ in range(200):
+        spans, base = ([("ip", int(a), int(a + n)) for a, n in zip(draw.integers(0, 60, 8), draw.integers(1, 12, 8))] for _ in range(2))
+        base.sort(key=lambda s: s[1])
+        assert apart(spans, base) == [s for s in spans if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+
+
+def test_text_full_of_numbers(spark):
+    """A long made-up list of numbers takes seconds, and a repeated key gives one training text."""
+    text = " ".join(f"+44 20 7946 {n:04d}," for n in range(10_000))
+    found = find_personal_data(spark.createDataFrame([(1, text), (2, "1"), (2, "2")], "doc_id int, text string"), training_texts=1)
+    start = time.monotonic()
+    assert max(sum(s.base and s.kind == "phone" for s in r.spans) for r in found.collect()) == 10_000
+    assert time.monotonic() - start < 60
+
+
 def runs_of(text, pattern=r"[^\W_]+", lower=str.lower):
     words = re.findall(pattern, lower(text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4) if words else 0)}, len(words)
