@@ -5,9 +5,8 @@ Blocks of vectors are held by column and scanned dimension by dimension, for eac
 components. After a few dimensions, the least and most that the others can still add bounds every score. Rows that
 can't be wanted any more leave the candidates, so later columns are read for few rows, and those left have exact scores.
 
-Two scans are made: the first finds the positives, whose scores then set the windows for the negatives. Vectors are dealt
-into blocks of bounded size, one to a task, and every block meets all anchors as a stream. Only the best few rows of
-each block are merged.
+Two scans are made: the first finds the positives, whose scores then set the windows for the negatives. Only the best few
+rows of each block are merged.
 
 Scores are inner products of whole numbers, which must fit in 64 bits. Rows without a key or label, and vectors that are
 null or hold null or non-finite components, take no part. Vectors only meet others of their own dimension. Rows with
@@ -16,7 +15,6 @@ equal keys count as one, that with the largest label and vector. Equal scores go
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,32 +22,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from backlog_analytics.llm.vector_blocks import BLOCK, scan_blocks, whole_components
 from backlog_analytics.session import checkpoint_root
 
-BLOCK = 1 << 22  # components of all vectors in a block
 STEPS = 4  # how often candidates are thinned out
-_FOUND = ["anchor_id", "positive_id", "positive_score", "id", "score"]
+_FOUND = "anchor_id bigint, positive_id bigint, positive_score bigint, id bigint, score bigint"
 
 
 def labelled_vectors(rows: DataFrame, scale: float = 256.0, key: str = "vec_id", vector: str = "embedding",
                      label: str = "label") -> DataFrame:
     """``id``, ``label`` and ``vector`` with every component x as floor(``scale`` * x), one row an id."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < math.inf))
-    return (rows.where(F.col(key).isNotNull() & F.col(label).isNotNull() & F.coalesce(finite, F.lit(False)))
-                .groupBy(F.col(key).alias("id"))
-                .agg(F.max(F.struct(F.col(label).alias("label"), F.col(vector).alias("vector"))).alias("it"))
-                .select("id", "it.label", F.transform("it.vector", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
+    whole, usable = whole_components(vector, scale)
+    return (rows.where(F.col(key).isNotNull() & F.col(label).isNotNull() & usable)
+                .groupBy(F.col(key).alias("id")).agg(F.max(F.struct(F.col(label).alias("label"), whole.alias("vector"))).alias("it"))
+                .select("id", "it.*"))
 
 
 class ColumnBlock:
     """Vectors of one dimension by column, with the range of each column."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids)
-        self.ids, self.labels = ids[order], labels[order]
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("id")
+        self.ids, self.labels, vectors = rows["id"].to_numpy(np.int64), rows["label"].to_numpy(), np.stack(rows["vector"]).astype(np.int64)
         self.largest = int(np.abs(vectors).max(initial=0))
         # Floating point is multiplied faster, and exactly while all sums stay below 2 ** 53.
-        self.columns = np.ascontiguousarray(vectors[order].T, np.float64 if self.largest < 2 ** 53 else np.int64)
+        self.columns = np.ascontiguousarray(vectors.T, np.float64 if self.largest < 2 ** 53 else np.int64)
         self.low, self.high = self.columns.min(axis=1, initial=0), self.columns.max(axis=1, initial=0)
 
     def scores(self, anchor: np.ndarray, rows: np.ndarray, wanted: Callable) -> tuple[np.ndarray, np.ndarray]:
@@ -97,35 +94,6 @@ class ColumnBlock:
         return found
 
 
-def _scan(vectors: DataFrame, anchors: DataFrame, blocks: int, search: Callable) -> DataFrame:
-    """Apply ``search`` (block, anchor row, its vector) to every block of ``vectors`` and every anchor of its dimension.
-
-    A task first gets the vectors of its block and then all anchors, one after another.
-    """
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    dealt = (vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(False).alias("is_anchor"), "*")
-                    .unionByName(anchors.select(every_block.alias("block"), F.lit(True).alias("is_anchor"), "*"), allowMissingColumns=True)
-                    .withColumn("size", F.size("vector"))
-                    .repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("size", "block", "is_anchor"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        here, held, block = None, [], None
-        for batch in batches:
-            for (size, number, is_anchor), rows in batch.groupby(["size", "block", "is_anchor"]):
-                if (size, number) != here:
-                    here, held, block = (size, number), [], None
-                vectors = np.stack(rows["vector"].to_numpy()).astype(np.int64)
-                if not is_anchor:
-                    held.append((rows["id"].to_numpy(np.int64), rows["label"].to_numpy(), vectors))
-                elif held or block:
-                    if held:
-                        block, held = ColumnBlock(*map(np.concatenate, zip(*held))), []
-                    found = [f for row, vector in zip(rows.itertuples(), vectors) for f in search(block, row, vector)]
-                    yield pd.DataFrame(found, columns=_FOUND).astype("Int64")
-
-    return dealt.mapInPandas(run, ", ".join(f"{c} bigint" for c in _FOUND))
-
-
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3, least_percent: int = 50,
                    most_percent: int = 95, block: int = BLOCK) -> DataFrame:
     """anchor_id, positive_id, rank (from 1), negative_id, positive_score and negative_score.
@@ -134,33 +102,31 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     of the same label. Negatives are the ``negatives`` best rows of other labels that score from ``least_percent`` to
     ``most_percent`` of the positive's score.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    vectors = vectors.checkpoint()
-    rows, components = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
-    # Small tables too are dealt over all cores.
-    blocks = max(1, math.ceil(components / block), min(spark.sparkContext.defaultParallelism, math.ceil(rows / 1024)))
-
-    def nearest(rows: ColumnBlock, anchor: tuple, vector: np.ndarray) -> Iterator[tuple]:
-        same = np.flatnonzero((rows.labels == anchor.label) & (rows.ids != anchor.id))
-        for row, score in zip(*rows.best(vector, same, positives)):
-            yield anchor.id, None, None, rows.ids[row], score
-
-    def almost_as_near(rows: ColumnBlock, anchor: tuple, vector: np.ndarray) -> Iterator[tuple]:
-        scores = [int(p["score"]) for p in anchor.positives]
-        windows = [(-(-least_percent * s // 100), most_percent * s // 100) for s in scores]
-        found = rows.best_within(vector, np.flatnonzero(rows.labels != anchor.label), windows, negatives)
-        for positive, best in zip(anchor.positives, found):
-            for row, score in zip(*best):
-                yield anchor.id, positive["id"], positive["score"], rows.ids[row], score
+    checkpoint_root(vectors.sparkSession)
+    vectors = vectors.withColumn("size", F.size("vector")).checkpoint()
+
+    def nearest(rows: ColumnBlock, anchors: pd.DataFrame) -> Iterator[tuple]:
+        for anchor in anchors.itertuples():
+            same = np.flatnonzero((rows.labels == anchor.label) & (rows.ids != anchor.id))
+            for row, score in zip(*rows.best(anchor.vector, same, positives)):
+                yield anchor.id, None, None, rows.ids[row], score
+
+    def almost_as_near(rows: ColumnBlock, anchors: pd.DataFrame) -> Iterator[tuple]:
+        for anchor in anchors.itertuples():
+            scores = [int(p["score"]) for p in anchor.positives]
+            windows = [(-(-least_percent * s // 100), most_percent * s // 100) for s in scores]
+            found = rows.best_within(anchor.vector, np.flatnonzero(rows.labels != anchor.label), windows, negatives)
+            for positive, best in zip(anchor.positives, found):
+                for row, score in zip(*best):
+                    yield anchor.id, positive["id"], positive["score"], rows.ids[row], score
 
     def ranked(found: DataFrame, count: int, *by: str) -> DataFrame:
         best = Window.partitionBy(*by).orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
 
     anchors = vectors.where(is_anchor)
-    near = (ranked(_scan(vectors, anchors, blocks, nearest), positives, "anchor_id")
+    near = (ranked(scan_blocks(vectors, anchors, ColumnBlock, nearest, _FOUND, block), positives, "anchor_id")
             .groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives")))
-    found = _scan(vectors, anchors.join(near, "id").checkpoint(), blocks, almost_as_near)
+    found = scan_blocks(vectors, anchors.join(near, "id").checkpoint(), ColumnBlock, almost_as_near, _FOUND, block)
     return ranked(found, negatives, "anchor_id", "positive_id").select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def test_bounds_leave_few_candidates():
     """Vectors with few large components are told apart before most columns are read."""
     random = np.random.default_rng(5)
     vectors = (random.normal(size=(2000, 32)) * 4.0 ** -np.arange(32) * 1000).astype(np.int64)
-    block, left = ColumnBlock(np.arange(2000), np.zeros(2000), vectors), []
+    block, left = ColumnBlock(pd.DataFrame({"id": range(2000), "label": 0, "vector": list(vectors)})), []
 
     def wanted(least, most):
         keep = most >= np.partition(least, -5)[-5]

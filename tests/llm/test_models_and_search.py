@@ -7,6 +7,7 @@ import os
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from backlog_analytics.llm import jobs
 from backlog_analytics.llm.quality import fit_quality, score_quality
 from backlog_analytics.llm.quotations import quote_lines, reply_conversations
 from backlog_analytics.llm.toxicity import fit_toxicity, score_toxicity
-from backlog_analytics.llm.vector_search import top_k_inner_product, whole_vectors
+from backlog_analytics.llm.vector_search import CellBlock, top_k_inner_product, whole_vectors
 
 
 def ranking_quality(scores, labels):
@@ -82,6 +83,28 @@ def test_search_over_odd_vectors(spark):
     assert search(vectors.limit(0), 2) == []
 
 
+def test_search_with_coarse_cells_copies_and_repeated_keys(spark):
+    draw = np.random.default_rng(8)
+    vectors = {i: draw.integers(-900, 900, 6).tolist() for i in range(400)} | {i: [700] * 6 for i in range(400, 600)}  # a third are copies
+    table = spark.createDataFrame([*vectors.items(), (5, [-10_000] * 6), (None, [1] * 6)], "vec_id bigint, embedding array<int>")
+    want = set()
+    for query in range(0, 600, 5):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], x)), v) for v, x in vectors.items() if v != query)[:7]
+        want |= {(query, rank, v, -s) for rank, (s, v) in enumerate(scores, 1)}
+    for cells in (4, 256):
+        found = top_k_inner_product(whole_vectors(table, 1.0), F.col("id") % 5 == 0, 7, cells, block=700).collect()
+        assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_few_exact_vectors_are_read():
+    """Bounds by cells leave few of many vectors, and never a better one out."""
+    draw = np.random.default_rng(9)
+    vectors = draw.integers(0, 2560, (5000, 16))
+    block = CellBlock(pd.DataFrame({"id": range(5000), "cells": list(vectors // 10 - 128)}))
+    found = {row for _, row, _, _ in block.candidates(pd.DataFrame({"id": [0], "vector": [vectors[0]]}), 0, 10, 5)}
+    assert set(np.argsort(-(vectors[1:] @ vectors[0]))[:5] + 1) <= found and len(found) < 50
+
+
 def test_only_lines_before_a_quotation_are_attributions(spark):
     own = "On page 3 the author wrote:\nOn Monday, Ann wrote:\n\n> On Sunday, Bo wrote:\n>\n> > hello\n> On page 4 he wrote:\n> bye\nOn it I wrote:"  # made up
     rows = spark.createDataFrame([(1, own), (2, None)], "id int, text string").select("id", quote_lines(F.col("text")).alias("lines"))
