@@ -116,6 +116,25 @@ def unmapped_specialties(lines: DataFrame, mapping: DataFrame, key: str = "speci
             .select("specialty_name", "lines", "patients", "near_key"))
 
 
+def specialty_repairs_by_code(lines: DataFrame) -> DataFrame:
+    """Lines whose specialty label is missing or isn't the one that most lines of their specialty code carry.
+
+    A line counts once, however often it was read. Of equally usual labels the smaller one in binary order is taken.
+    ``usual_share`` is the usual label's share of the code's labelled lines, a measure of how far to trust the repair.
+    """
+    labelled = (lines.dropDuplicates(["table_name", "source_file", "line_no"])
+                     .select("table_name", "source_file", "line_no", parse_number(clean_text("specialty_hipe")).alias("specialty_hipe"),
+                             clean_text("specialty_name").alias("specialty_name"))
+                     .where(F.col("specialty_hipe").isNotNull()))
+    counts = (labelled.where(F.col("specialty_name").isNotNull()).groupBy(F.col("specialty_hipe").alias("_code"), "specialty_name")
+                      .agg(F.count(F.lit(1)).alias("n")))
+    best = F.min(F.struct((-F.col("n")).alias("rank"), F.col("specialty_name").alias("name")))
+    usual = (counts.groupBy("_code").agg(best.alias("best"), F.sum("n").alias("n"))
+                   .select("_code", F.col("best.name").alias("usual_name"), (-F.col("best.rank") / F.col("n")).alias("usual_share")))
+    return (labelled.join(broadcast_if_small(usual), F.col("specialty_hipe") == F.col("_code"))
+                    .where(~F.col("specialty_name").eqNullSafe(F.col("usual_name"))).drop("_code"))
+
+
 def specialty_label_variants(lines: DataFrame) -> DataFrame:
     """Distinct labels that share a case- and accent-folded key with another distinct label."""
     labels = _specialty_labels(lines).select("specialty_name", "lines")
@@ -186,3 +205,12 @@ f AS (SELECT strip_accents(lower(specialty_name)) AS fold_key, specialty_name, l
 SELECT fold_key, specialty_name, lines FROM f
 WHERE fold_key IN (SELECT fold_key FROM f GROUP BY fold_key HAVING count(*) > 1)
 """
+SPECIALTY_REPAIRS_BY_CODE_SQL = f"""
+WITH l AS (SELECT DISTINCT table_name, source_file, line_no, {parse_number_sql(clean_text_sql('specialty_hipe'))} AS specialty_hipe,
+                  {clean_text_sql('specialty_name')} AS specialty_name FROM ({_LINES})),
+c AS (SELECT specialty_hipe, specialty_name AS usual_name, count(*) AS n FROM l WHERE specialty_name IS NOT NULL GROUP BY ALL),
+u AS (SELECT *, n / sum(n) OVER (PARTITION BY specialty_hipe) AS usual_share FROM c
+      QUALIFY row_number() OVER (PARTITION BY specialty_hipe ORDER BY n DESC, usual_name) = 1)
+SELECT table_name, source_file, line_no, l.specialty_hipe, specialty_name, usual_name, usual_share
+FROM l JOIN u USING (specialty_hipe) WHERE specialty_name IS DISTINCT FROM usual_name
+"""

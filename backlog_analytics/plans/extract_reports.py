@@ -55,3 +55,8 @@ def specialty_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late lines have changed each snapshot's totals since they were first published."""
     return deliveries.snapshot_revisions(*read_lines(spark, data_dir))
+
+
+def specialty_repairs_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose specialty label is missing or disagrees with their specialty code, with the label it usually carries."""
+    return quality.specialty_repairs_by_code(_stacked(spark, data_dir, ["source_file", "line_no", "specialty_hipe", "specialty_name"]))

@@ -18,6 +18,7 @@ CASES = [
     (R.line_parse_failures, quality.LINE_PARSE_FAILURES_SQL),
     (R.unmapped_specialties, quality.UNMAPPED_SPECIALTIES_SQL),
     (R.specialty_label_variants, quality.SPECIALTY_LABEL_VARIANTS_SQL),
+    (R.specialty_repairs_by_code, quality.SPECIALTY_REPAIRS_BY_CODE_SQL),
 ]
 
 
@@ -54,3 +55,11 @@ def test_band_repair_coverage_reports_each_raw_spelling(spark):
     assert got == {"18 Months +": ("18+ Months", 7, 2), "0- 3 Months": ("0-3 Months", 1, 1),
                    "18 Month +": ("18 Month+", None, 1), "N/A": ("Unknown", 99, 1), None: ("Unknown", 99, 1),
                    " 3-6 Months ": ("3-6 Months", 2, 1)}
+
+
+def test_repairs_name_the_usual_label(spark):
+    """Made-up lines: codes written in two ways, a tie, a line read twice, and a code without any label."""
+    rows = [(1, "7", "Urology"), (2, "7.0", "Urology"), (3, "7", "urology"), (4, "7", "N/A"), (5, "8", "b"), (6, "8", "a"), (6, "8", "a"), (7, "9", None), (8, "x", "c")]
+    lines = spark.createDataFrame([("t", "f", *r) for r in rows], "table_name string, source_file string, line_no long, specialty_hipe string, specialty_name string")
+    found = {(r.line_no, r.specialty_name, r.usual_name, round(r.usual_share, 2)) for r in quality.specialty_repairs_by_code(lines).collect()}
+    assert found == {(3, "urology", "Urology", 0.67), (4, None, "Urology", 0.67), (5, "b", "a", 0.5)}
