@@ -3,7 +3,8 @@
 Each text becomes the set of its five-word runs, and texts with equal sets count as copies of one. A set is sketched by
 the smallest values of many hash functions. In each run a node of the search draws a few of those functions at random
 and splits its texts by their values, so similar texts tend to go the same way. Nodes that are still large are split
-again. Runs repeat until two texts at the threshold meet with the wanted chance (``recall``).
+again, more often in a larger corpus, where more texts share a common passage. Runs repeat until two texts at the threshold
+meet with the wanted chance (``recall``), however often nodes are split.
 
 In a final node every text is compared by sketch bits with the one nearest to the node's centre, and those unlike it with
 the whole node. Texts linked in this way may be alike and form a group. Within each group the full sets of all texts are
@@ -32,7 +33,8 @@ THRESHOLD = 0.8
 RECALL = 0.99
 FUNCTIONS = 256
 SMALL_NODE = 50
-MOST_SPLITS = 3
+LEAST_SPLITS = 3
+UNLIKE_TEXTS = 1_000  # that may be left together in a node for a common passage that they share
 COMPARED = 8  # texts of a node that all others are compared with to find its centre
 BLOCK = 200  # texts of a group that are compared with as many others in one task
 MOST_CELLS = 1 << 22  # of a matrix of texts and runs held at once
@@ -70,6 +72,14 @@ def smallest_values(runs: np.ndarray) -> np.ndarray:
     return best
 
 
+def splits_needed(texts: int) -> int:
+    """How often to split nodes in a corpus of so many distinct texts.
+
+    Texts with a tenth of their runs in common go the same way one time in ten, so each split leaves a tenth of them together.
+    """
+    return max(LEAST_SPLITS, math.ceil(math.log10(max(1, texts) / UNLIKE_TEXTS)))
+
+
 def runs_needed(splits: int, recall: float) -> int:
     """Runs after which two sets at the threshold have met in a node ``splits`` deep with chance ``recall``."""
     chance = 1.0
@@ -173,10 +183,11 @@ def _similar(groups: DataFrame, documents: DataFrame, sets: DataFrame, threshold
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
-                           key: str = "doc_id", text: str = "text") -> DataFrame:
+                           key: str = "doc_id", text: str = "text", splits: int | None = None) -> DataFrame:
     """One row per document: ``key``, class_id (the smallest key of its class) and n_links.
 
     ``n_links`` counts a document's copies and all different texts of its class that are similar to its own.
+    ``splits`` is by :func:`splits_needed` if not given.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -201,11 +212,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
     sketches = named.where("set is not null").dropDuplicates(["set"]).select("set", "least", *BITS)
 
     small_nodes = run_folder(spark, "small-nodes")
-    waiting = _split(sketches, runs_needed(MOST_SPLITS, recall), threshold)
-    for depth in range(1, MOST_SPLITS + 1):
+    splits = splits or splits_needed(sets.count())
+    waiting = _split(sketches, runs_needed(splits, recall), threshold)
+    for depth in range(1, splits + 1):
         waiting = waiting.checkpoint()
         sizes = waiting.groupBy("node").count().where("count > 1")
-        done = sizes.where(F.lit(depth == MOST_SPLITS) | (F.col("count") <= SMALL_NODE)).select("node")
+        done = sizes.where(F.lit(depth == splits) | (F.col("count") <= SMALL_NODE)).select("node")
         waiting.join(done, "node").write.mode("append").parquet(small_nodes)
         large = waiting.join(sizes.where(F.col("count") > SMALL_NODE).select("node"), "node").select("node", "set")
         waiting = _split(large.join(sketches, "set"), 0, threshold)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from backlog_analytics.llm import jobs
 from backlog_analytics.llm.contamination import find_test_passages
-from backlog_analytics.llm.near_duplicates import near_duplicate_classes
+from backlog_analytics.llm.near_duplicates import near_duplicate_classes, runs_needed, splits_needed
 from backlog_analytics.llm.packing import build_sequences, pack_pieces, place, token_pieces
 from backlog_analytics.llm.personal_data import NEW, SpanField, apart, base_spans, find_personal_data
 from backlog_analytics.llm.repeated_lines import repeated_lines, without_lines
@@ -294,7 +294,8 @@ def test_one_repeated_run_and_clashing_names(spark):
     assert {r.doc_id: r.gone for r in left} == {1: [], 2: [0], None: []}
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("splits", [None, 6])
+def test_near_duplicates(spark, texts, splits):
     documents = spark.createDataFrame(sorted(texts.items()), "doc_id bigint, text string")
     sets = {d: runs_of(t, r"[0-9A-Za-z\x80-\U0010FFFF]+", lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t))[0] for d, t in texts.items()}
     sharing, parent = {}, {d: d for d in texts}
@@ -311,7 +312,7 @@ def test_near_duplicates(spark, texts):
         if alike(sets[a], sets[b]):
             x, y = sorted((root(a), root(b)))
             parent[y] = x
-    rows = near_duplicate_classes(documents).collect()
+    rows = near_duplicate_classes(documents, splits=splits).collect()
     got = {r.doc_id: r.class_id for r in rows}
     want = {d: root(d) for d in texts}
     assert len(got) == len(want)
@@ -328,6 +329,18 @@ def test_near_duplicates(spark, texts):
     assert all(r.n_links <= links[r.doc_id] for r in rows)
 
 
+def test_nodes_are_split_more_often_in_a_larger_corpus():
+    assert [splits_needed(n) for n in (0, 10 ** 6, 10 ** 7, 10 ** 9)] == [3, 3, 4, 6]
+    for splits in (3, 6):  # two texts at the threshold go the same way by one drawn function on average
+        apart, chance = np.random.default_rng(1), 0
+        for _ in range(20_000):
+            together = runs_needed(splits, 0.99)
+            for _ in range(splits):
+                together = apart.poisson(together)
+            chance += together > 0
+        assert chance / 20_000 > 0.985
+
+
 def test_copies_in_one_large_group(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join(words + [f"n{i}"]), "s") for i in range(300)] + [(1000, None, "s"), (1001, "", "s"), (1002, "", "s"), (1003, "a b", "s")]
