@@ -2,8 +2,8 @@
 
 Dimensions are distinct label sets, bounded by the label vocabulary rather
 than by the number of fact rows; keys are ranks in binary label order so they
-are stable across runs. Fact rows get their keys through joins that adaptive
-execution broadcasts when a dimension turns out small. Subtotals use ``rollup`` and ``groupingSets``, which
+are stable across runs. Fact rows get their keys through broadcast joins: a
+shuffle by label would send most rows to the task of the commonest one. Subtotals use ``rollup`` and ``groupingSets``, which
 expand each row once per level and aggregate them in a single pass.
 """
 
@@ -77,7 +77,7 @@ def star_schema(f: DataFrame) -> dict[str, DataFrame]:
                              ("specialty", "specialty_name", "specialty_key"),
                              ("age_profile", "age_profile", "age_key"),
                              ("time_bands", "time_bands", "band_key")]:
-        lookup = dims[name].select(F.col(label).alias("_label"), key)
+        lookup = F.broadcast(dims[name].select(F.col(label).alias("_label"), key))
         keyed = keyed.join(lookup, keyed[label].eqNullSafe(F.col("_label")), "left").drop("_label")
     dims["fact"] = keyed.select("id", "date_key", "case_type_key", "specialty_key", "age_key", "band_key",
                                 "total", "specialty_group")

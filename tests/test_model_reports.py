@@ -40,6 +40,18 @@ def test_star_schema_joins_back_losslessly(spark, request, which):
     assert fact.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(fact).count() == 0
 
 
+def test_fact_rows_get_their_keys_where_they_are(spark, sf_dir, capsys):
+    """A table too large to be broadcast: its rows must not be gathered by label."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        R.star_schema(spark, sf_dir).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 def test_drilldown_levels_add_up(spark, sf_dir):
     m = R.drilldown_matrix(spark, sf_dir)
     totals = {r.level: r.t for r in m.groupBy("level").agg(F.sum("total_patients").alias("t")).collect()}
