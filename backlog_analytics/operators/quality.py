@@ -18,6 +18,7 @@ from backlog_analytics.functions.text import WHITESPACE_RUN
 from backlog_analytics.operators.joins import broadcast_if_small
 from backlog_analytics.operators.sqltext import (
     WS_CLASS, clean_text_sql, fix_bands_sql, normalize_text_sql, parse_date_sql, parse_number_sql)
+from backlog_analytics.session import run_folder
 
 LATE_AFTER_DAYS = 45
 PARSED_FIELDS = {"archive_date": parse_date, "total": parse_number, "specialty_hipe": parse_number}
@@ -122,10 +123,13 @@ def specialty_repairs_by_code(lines: DataFrame) -> DataFrame:
     A line counts once, however often it was read. Of equally usual labels the smaller one in binary order is taken.
     ``usual_share`` is the usual label's share of the code's labelled lines, a measure of how far to trust the repair.
     """
-    labelled = (lines.dropDuplicates(["table_name", "source_file", "line_no"])
-                     .select("table_name", "source_file", "line_no", parse_number(clean_text("specialty_hipe")).alias("specialty_hipe"),
-                             clean_text("specialty_name").alias("specialty_name"))
-                     .where(F.col("specialty_hipe").isNotNull()))
+    spark = lines.sparkSession
+    folder = run_folder(spark, "labelled-lines")  # written, as the lines are needed twice and cleaning them is most of the work
+    code = F.coalesce(parse_number("specialty_hipe"), parse_number(clean_text("specialty_hipe")))
+    (lines.dropDuplicates(["table_name", "source_file", "line_no"])
+          .select("table_name", "source_file", "line_no", code.alias("specialty_hipe"), clean_text("specialty_name").alias("specialty_name"))
+          .where(F.col("specialty_hipe").isNotNull()).write.parquet(folder))
+    labelled = spark.read.parquet(folder)
     counts = (labelled.where(F.col("specialty_name").isNotNull()).groupBy(F.col("specialty_hipe").alias("_code"), "specialty_name")
                       .agg(F.count(F.lit(1)).alias("n")))
     best = F.min(F.struct((-F.col("n")).alias("rank"), F.col("specialty_name").alias("name")))

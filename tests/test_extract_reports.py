@@ -63,3 +63,8 @@ def test_repairs_name_the_usual_label(spark):
     lines = spark.createDataFrame([("t", "f", *r) for r in rows], "table_name string, source_file string, line_no long, specialty_hipe string, specialty_name string")
     found = {(r.line_no, r.specialty_name, r.usual_name, round(r.usual_share, 2)) for r in quality.specialty_repairs_by_code(lines).collect()}
     assert found == {(3, "urology", "Urology", 0.67), (4, None, "Urology", 0.67), (5, "b", "a", 0.5)}
+
+
+def test_repairs_clean_each_line_once(spark, sf_dir, capsys):
+    R.specialty_repairs_by_code(spark, sf_dir).explain()
+    assert "regexp_replace" not in capsys.readouterr().out
