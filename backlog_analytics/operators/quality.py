@@ -86,8 +86,9 @@ def line_parse_failures(lines: DataFrame) -> DataFrame:
                                             for f in fields])).alias("_f")).select(
         "table_name", "source_file", "line_no", "_f.field", "_f.raw_value")
     cleaned = clean_text("raw_value")
-    unparsed = F.coalesce(*[F.when(F.col("field") == f, fn(cleaned).isNull()) for f, fn in PARSED_FIELDS.items()])
-    failed = cleaned.isNotNull() & (cleaned != "") & unparsed
+    unparsed = lambda c: F.coalesce(*[F.when(F.col("field") == f, fn(c).isNull()) for f, fn in PARSED_FIELDS.items()])
+    # Text that parses as it stands also does once cleaned, so only the rest is cleaned.
+    failed = F.when(unparsed("raw_value"), cleaned.isNotNull() & unparsed(cleaned))
     return (long.where(failed).dropDuplicates(["table_name", "source_file", "line_no", "field"])
             .select("table_name", "source_file", "line_no", "field", "raw_value"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -68,3 +69,14 @@ def test_repairs_name_the_usual_label(spark):
 def test_repairs_clean_each_line_once(spark, sf_dir, capsys):
     R.specialty_repairs_by_code(spark, sf_dir).explain()
     assert "regexp_replace" not in capsys.readouterr().out
+
+
+def test_plain_fields_parse_fast(spark):
+    """Made-up lines, most of them well-formed."""
+    lines = spark.range(1_000_000).selectExpr(
+        "'t' table_name", "'f' source_file", "id line_no", "if(id = 7, '31-02-2020', if(id = 8, ' 1-2-2020 ', '31-01-2020')) archive_date",
+        "if(id = 9, '1,000', if(id = 10, 'N/A', string(id))) total", "if(id = 11, ' ', '600') specialty_hipe")
+    start = time.monotonic()
+    found = {(r.line_no, r.field, r.raw_value) for r in quality.line_parse_failures(lines).collect()}
+    assert found == {(7, "archive_date", "31-02-2020"), (9, "total", "1,000")}
+    assert time.monotonic() - start < 20
