@@ -24,6 +24,7 @@ from backlog_analytics.llm.personal_data import NEW, SpanField, apart, base_span
 from backlog_analytics.llm.repeated_lines import repeated_lines, without_lines
 from backlog_analytics.llm.token_files import read_matrix, read_token_files, write_token_files
 from backlog_analytics.llm.tokens import default_vocabulary
+from backlog_analytics.operators.joins import mark_likely, with_keys
 from backlog_analytics.session import run_folder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -271,6 +272,35 @@ def test_lines_go_and_the_rest_stays(spark):
     assert repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_lose_lines(spark, monkeypatch, capsys):
+    """Also where the documents that lose lines are too many to broadcast, the result is the same."""
+    documents = spark.createDataFrame([(i, f"one line\nline number {i}" if i % 3 else f"only {i}") for i in range(60)] + [(None, "one line")],
+                                      "doc_id int, text string")
+    repeated, limit = repeated_lines(documents), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = without_lines(documents, repeated, removed="gone")
+        few.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        monkeypatch.setattr("backlog_analytics.llm.repeated_lines.BROADCAST_DOCUMENTS", 0)
+        many = without_lines(documents, repeated, removed="gone")
+        want = {(i, f"line number {i}" if i > 1 else "one line\nline number 1") if i % 3 else (i, f"only {i}") for i in range(60)} | {(None, "one line")}
+        assert {r[:2] for r in few.collect()} == {r[:2] for r in many.collect()} == want
+        assert many.count() == 61 and many.columns == few.columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_filter_marks_all_matches_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id a", "string(id % 7) b")
+    keys = rows.where("a % 50 = 0")
+    marked = mark_likely(rows, keys, ["a", "b"], "likely", 4000)
+    assert marked.where("a % 50 = 0 and not likely").count() == 0 and marked.count() == 200_000
+    assert marked.where("a % 50 != 0 and likely").count() < 200_000 / 12
+    assert with_keys(rows, keys, ["a", "b"], max_rows=10).exceptAll(keys).count() == 0
+    assert with_keys(rows, keys, ["a", "b"], max_rows=10).count() == 4000
+
+
 def test_short_lines_repeat_too(spark):
     lines = ["And so.", "", "and SO", "这是一个没有空格的段落。", "---", "这是一个没有空格的段落。", "", "---", "कि", "की", "❤️", "☀️", "कि", "7", "7."]  # made up
     documents = spark.createDataFrame([(1, "\n".join(lines)), (2, "And so.\nnew")], "doc_id int, text string")
