@@ -21,7 +21,7 @@ from backlog_analytics.llm.contamination import find_test_passages
 from backlog_analytics.llm.near_duplicates import near_duplicate_classes, runs_needed, splits_needed
 from backlog_analytics.llm.packing import build_sequences, pack_pieces, place, token_pieces
 from backlog_analytics.llm.personal_data import NEW, SpanField, apart, base_spans, find_personal_data
-from backlog_analytics.llm.repeated_lines import repeated_lines, without_lines
+from backlog_analytics.llm.repeated_lines import line_runs, repeated_lines, without_lines
 from backlog_analytics.llm.token_files import read_matrix, read_token_files, write_token_files
 from backlog_analytics.llm.tokens import default_vocabulary
 from backlog_analytics.operators.joins import mark_likely, with_keys
@@ -307,6 +307,17 @@ def test_short_lines_repeat_too(spark):
     assert {r.doc_id: r.lines for r in repeated_lines(documents).collect()} == {1: [2, 5, 12, 14], 2: [0]}
 
 
+def test_lines_are_hashed_in_two_passes(spark, capsys):
+    """Spark interprets functions over arrays, so every pass over the words of a line costs much time."""
+    lines = ["One, two;  THREE", "", "--", "\u0301a -\u0301b", "a b c d e", "a b c d e f g", "la la la la la la la", "7.5 की"]  # made up
+    runs = line_runs(spark.createDataFrame([(1, "\n".join(lines))], "doc_id int, text string"))
+    assert [(r.words, len(r.runs)) for r in runs.orderBy("line").collect()][3:] == [(2, 1), (5, 1), (7, 3), (7, 1), (3, 1)]
+    assert [r.words for r in runs.orderBy("line").collect()][:3] == [3, 0, 0]
+    capsys.readouterr()
+    runs.explain()
+    assert 0 < capsys.readouterr().out.count("lambdafunction(") <= 2
+
+
 def test_lines_that_differ_in_a_number_stay(spark):
     """Many made-up lines of three to nine words: hashes of 32 bits would take some for copies."""
     numbers = spark.range(300_000).selectExpr("id", "cast(id * 7919 + 100000 as string) n")
