@@ -21,7 +21,7 @@ from backlog_analytics.llm.contamination import find_test_passages
 from backlog_analytics.llm.near_duplicates import near_duplicate_classes, runs_needed, splits_needed
 from backlog_analytics.llm.packing import build_sequences, pack_pieces, place, token_pieces
 from backlog_analytics.llm.personal_data import NEW, SpanField, apart, base_spans, find_personal_data
-from backlog_analytics.llm.repeated_lines import line_runs, repeated_lines, without_lines
+from backlog_analytics.llm.repeated_lines import _rarity, line_runs, repeated_lines, without_lines
 from backlog_analytics.llm.token_files import read_matrix, read_token_files, write_token_files
 from backlog_analytics.llm.tokens import default_vocabulary
 from backlog_analytics.operators.joins import mark_likely, with_keys
@@ -318,6 +318,16 @@ def test_lines_are_hashed_in_two_passes(spark, capsys):
     assert 0 < capsys.readouterr().out.count("lambdafunction(") <= 2
 
 
+def test_plans_of_line_removal_stay_short(spark, capsys):
+    """Spark's driver keeps the text of its plans, and the counts of runs are part of some."""
+    lines = spark.range(500_000).select(F.array(F.hash("id"), F.lit(7)).alias("runs"))
+    rarity, n_runs = _rarity(lines)
+    capsys.readouterr()
+    lines.select(F.get(rarity, F.element_at("runs", 1).bitwiseAND(1023)).alias("rarity")).explain()
+    assert len(capsys.readouterr().out) < 200_000
+    assert n_runs == 1_000_000 and lines.select(F.get(rarity, F.lit(7)) > 8).first()[0]
+
+
 def test_lines_that_differ_in_a_number_stay(spark):
     """Many made-up lines of three to nine words: hashes of 32 bits would take some for copies."""
     numbers = spark.range(300_000).selectExpr("id", "cast(id * 7919 + 100000 as string) n")
